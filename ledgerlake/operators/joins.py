@@ -1,0 +1,28 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# A side with at most this many rows is shipped to every task.  Per-file header
+# tables, registries and dimensions stay far below it at the scale factors we
+# test; a larger side takes a shuffle join, where adaptive execution still
+# checks exact runtime sizes and splits skewed partitions.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Bounded row count: reads at most ``max_rows + 1`` rows of ``small``."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def join_checked(large: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``large.join(small)`` broadcasting ``small`` only when its size is proven small.
+
+    Use it for sides read from a base table or a small aggregate of one;
+    the count runs the small side's plan once.
+    """
+    if fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return large.join(small, on, how)
