@@ -19,7 +19,7 @@ def contains_pattern(term: Column) -> Column:
 
 def matches_term(value: Column, pattern: Column) -> Column:
     """``value`` contains the term behind ``pattern`` (null never matches)."""
-    return F.coalesce(F.lower(value).like(pattern), F.lit(False))
+    return F.coalesce(F.like(F.lower(value), pattern), F.lit(False))
 
 
 def page_param_valid(text: Column) -> Column:
