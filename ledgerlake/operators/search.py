@@ -58,14 +58,14 @@ def page_meta(dimension: DataFrame, term: str = "", page: int = 1, limit: int =
     )
 
 
+def _grams_of_size(text, size: int):
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.substring(text, start, F.lit(size)))
+
+
 def _grams(text):
     """Distinct 1- to 3-grams of ``text`` plus the empty gram."""
-    length = F.length(text)
-    per_size = [
-        F.transform(F.sequence(F.lit(1), F.greatest(length - n + 1, F.lit(1))),
-                    lambda i, n=n: F.substring(text, i, n))
-        for n in range(1, MAX_GRAM + 1)
-    ]
+    per_size = [_grams_of_size(text, size) for size in range(1, MAX_GRAM + 1)]
     return F.array_distinct(F.filter(F.flatten(F.array(F.array(F.lit("")), *per_size)),
                                      lambda g: F.length(g) <= MAX_GRAM))
 

@@ -106,14 +106,18 @@ def unparsable_amount_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_filers_per_quarter(spark: SparkSession, tables_dir: str,
-                                       relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct repaired keys per quarter (HyperLogLog++, ~1% error).
+                                       lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct repaired keys per quarter from mergeable HLL sketches.
 
-    The sketch is exact below its sparse-mode capacity, far above 100 keys.
+    Each task builds one sketch per quarter and only sketches are shuffled.
+    With ``lg_config_k=14`` the standard error is about 0.8%; small counts are
+    kept as exact coupon lists, so counts below a few hundred are exact.
     """
     lines = inputs.valid_lines(spark, tables_dir)
-    return lines.groupBy("year", "quarter").agg(
-        F.approx_count_distinct("entity_id", relative_sd).alias("filers"))
+    sketches = lines.groupBy("year", "quarter").agg(
+        F.hll_sketch_agg("entity_id", lg_config_k).alias("sketch"))
+    return sketches.select("year", "quarter",
+                           F.hll_sketch_estimate("sketch").cast("bigint").alias("filers"))
 
 
 __all__ = ["resolve_filing_headers", "consolidate_filings", "period_from_filename",

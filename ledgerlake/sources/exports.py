@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 CONSOLIDATED_HEADER = ("RegistroANS", "Ano", "Trimestre", "Valor Despesas")
 ENRICHED_HEADER = CONSOLIDATED_HEADER + ("CNPJ", "RazaoSocial", "Modalidade", "UF", "CNPJ_Valido")
