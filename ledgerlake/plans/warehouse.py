@@ -162,7 +162,8 @@ def refresh_warehouse_end_to_end(spark: SparkSession, tables_dir: str) -> DataFr
     return totals
 
 
-def ingest_new_archives(spark: SparkSession, archives: DataFrame, state_dir: str) -> DataFrame:
+def ingest_new_archives(spark: SparkSession, archives: DataFrame, state_dir: str,
+                        log_path: str | None = None) -> DataFrame:
     """Consolidate archives not in the processed log, then log them.
 
     Lines are written into one partition per archive with dynamic partition
@@ -171,7 +172,7 @@ def ingest_new_archives(spark: SparkSession, archives: DataFrame, state_dir: str
     partition, so no archive is ever counted twice or lost.
     """
     table = f"{state_dir}/consolidated"
-    log_path = f"{state_dir}/processed_log"
+    log_path = log_path or f"{state_dir}/processed_log"
     processed = read_parquet_or_empty(spark, log_path, "source_file string, processed_at timestamp")
     todo = archives.join(processed.select("source_file"), "source_file", "left_anti").checkpoint()
     if todo.limit(1).count():

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, StringType, StructField,
+                               StructType)
 
 CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -14,9 +15,12 @@ CONSOLIDATED_HEADER = ("RegistroANS", "Ano", "Trimestre", "Valor Despesas")
 ENRICHED_HEADER = CONSOLIDATED_HEADER + ("CNPJ", "RazaoSocial", "Modalidade", "UF", "CNPJ_Valido")
 AGGREGATE_HEADER = ("RazaoSocial", "UF", "Valor Despesas")
 
-ENRICHED_EXPORT_SCHEMA = StructType.fromDDL(
-    "`RegistroANS` string, `Ano` int, `Trimestre` int, `Valor Despesas` decimal(15,2), "
-    "`CNPJ` string, `RazaoSocial` string, `Modalidade` string, `UF` string, `CNPJ_Valido` boolean")
+ENRICHED_EXPORT_SCHEMA = StructType([
+    StructField("RegistroANS", StringType()), StructField("Ano", IntegerType()),
+    StructField("Trimestre", IntegerType()), StructField("Valor Despesas", DecimalType(15, 2)),
+    StructField("CNPJ", StringType()), StructField("RazaoSocial", StringType()),
+    StructField("Modalidade", StringType()), StructField("UF", StringType()),
+    StructField("CNPJ_Valido", BooleanType())])
 
 
 def write_csv(df: DataFrame, path: str, header: Sequence[str]) -> None:
