@@ -44,7 +44,17 @@ def tax_id_valid(raw: Column) -> Column:
 
     Null, short, long and all-letter ids are false; it never filters.
     """
-    digits = tax_id_digits(raw)
+    return digits_valid(tax_id_digits(raw))
+
+
+def digits_valid(digits: Column) -> Column:
+    """:func:`tax_id_valid` for text that already holds only digits."""
     first = _check_digit(digits, 12) == _digit(digits, 13)
     second = _check_digit(digits, 13) == _digit(digits, 14)
     return F.coalesce((F.length(digits) == TAX_ID_LENGTH) & first & second, F.lit(False))
+
+
+def with_tax_id_validity(df, source: str, target: str = "tax_id_valid"):
+    """Adds ``target``; the digits are cleaned once per row in their own projection."""
+    return df.withColumn("_tax_digits", tax_id_digits(F.col(source))) \
+        .withColumn(target, digits_valid(F.col("_tax_digits"))).drop("_tax_digits")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.keys import repair_key
-from ledgerlake.functions.taxid import tax_id_valid
+from ledgerlake.functions.taxid import with_tax_id_validity
 from ledgerlake.operators.joins import DEFAULT_BROADCAST_ROWS, join_checked
 
 # Attribute values for operators the registry does not know.
@@ -13,24 +13,27 @@ UNKNOWN_NAME = "DESCONHECIDO"
 UNKNOWN_STATE = "IND"
 UNKNOWN_MODALITY = "Desconhecida"
 
-REGISTRY_ATTRIBUTES = ("tax_id", "legal_name", "modality", "state")
+REGISTRY_ATTRIBUTES = ("tax_id", "legal_name", "modality", "state", "tax_id_valid")
 
 ENRICHED_COLUMNS = ("source_file", "line_no", "entity_id", "year", "quarter", "amount",
                     "tax_id", "legal_name", "modality", "state", "tax_id_valid")
 
 
 def registry_attributes(registry: DataFrame) -> DataFrame:
-    """Registry table to ``entity_id, tax_id, legal_name, modality, state``.
+    """Registry table to ``entity_id, tax_id, legal_name, modality, state, tax_id_valid``.
 
     Keys are repaired and invalid keys dropped; attribute values stay as given.
+    The tax-id check runs here, once per registry row, instead of once per
+    enriched line: it depends on nothing but the registry row.
     """
-    return registry.select(
+    attributes = registry.select(
         repair_key(F.col("registro_operadora")).alias("entity_id"),
         F.col("cnpj").alias("tax_id"),
         F.col("razao_social").alias("legal_name"),
         F.col("modalidade").alias("modality"),
         F.col("uf").alias("state"),
     ).filter(F.col("entity_id").isNotNull())
+    return with_tax_id_validity(attributes, "tax_id")
 
 
 def with_repaired_keys(lines: DataFrame) -> DataFrame:
@@ -79,5 +82,6 @@ def enrich(lines: DataFrame, attributes: DataFrame,
     """
     joined = join_checked(with_repaired_keys(lines), attributes, "entity_id", "left",
                           max_broadcast_rows)
-    return with_defaults(joined).withColumn("tax_id_valid", tax_id_valid(F.col("tax_id"))) \
+    return with_defaults(joined) \
+        .withColumn("tax_id_valid", F.coalesce(F.col("tax_id_valid"), F.lit(False))) \
         .select(*ENRICHED_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.functions.formatting import brl_money, short_label
 from ledgerlake.functions.keys import repair_key
-from ledgerlake.functions.taxid import tax_id_digits, tax_id_valid
+from ledgerlake.functions.taxid import digits_valid, tax_id_digits, with_tax_id_validity
 from ledgerlake.operators import reports
 from ledgerlake.operators.enrich import enrich, unique_registry
 from ledgerlake.plans import inputs
@@ -64,15 +64,15 @@ def reload_enriched_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_registry_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every registry row with its tax-id digits and check-digit flag."""
     reg = read_table(spark, tables_dir, OPERATOR_REGISTRY)
-    return reg.select("registro_operadora", "cnpj",
-                      tax_id_digits(F.col("cnpj")).alias("tax_id_digits"),
-                      tax_id_valid(F.col("cnpj")).alias("tax_id_valid"))
+    digits = reg.select("registro_operadora", "cnpj", tax_id_digits(F.col("cnpj")).alias("tax_id_digits"))
+    return digits.withColumn("tax_id_valid", digits_valid(F.col("tax_id_digits")))
 
 
 def registry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of registry health figures."""
     reg = read_table(spark, tables_dir, OPERATOR_REGISTRY)
-    keyed = reg.withColumn("_key", repair_key(F.col("registro_operadora")))
+    keyed = with_tax_id_validity(reg, "cnpj", "_valid") \
+        .withColumn("_key", repair_key(F.col("registro_operadora")))
     per_key = keyed.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
     key_stats = per_key.agg(F.count(F.lit(1)).alias("distinct_keys"),
                             F.count_if(F.col("n") > 1).alias("repeated_keys"))
@@ -80,7 +80,7 @@ def registry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_key").isNull()).alias("invalid_keys"),
         F.count_if(F.col("cnpj").isNull()).alias("null_tax_ids"),
-        F.count_if(tax_id_valid(F.col("cnpj"))).alias("valid_tax_ids"),
+        F.count_if(F.col("_valid")).alias("valid_tax_ids"),
     )
     distinct_rows = reg.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     figures = row_stats.unionByName(key_stats, allowMissingColumns=True) \
