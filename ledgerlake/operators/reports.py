@@ -60,9 +60,14 @@ def latest_year_rows(fact: DataFrame) -> DataFrame:
     return fact.join(F.broadcast(latest), "year")
 
 
-def latest_quarter_rows(fact: DataFrame) -> DataFrame:
-    """Rows of the greatest quarter within the greatest year."""
-    latest = fact.agg(F.max(F.struct("year", "quarter")).alias("p")) \
+def latest_quarter_rows(fact: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+    """Rows of the greatest quarter within the greatest year.
+
+    ``periods`` may be any cheaper frame with the same (year, quarter) pairs
+    as ``fact``, so the latest period is found without building ``fact`` twice.
+    """
+    latest = (fact if periods is None else periods) \
+        .agg(F.max(F.struct("year", "quarter")).alias("p")) \
         .select(F.col("p.year").alias("year"), F.col("p.quarter").alias("quarter"))
     return fact.join(F.broadcast(latest), ["year", "quarter"])
 

@@ -52,7 +52,9 @@ def top_lines_overall(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
 
 
 def top_lines_latest_quarter(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    fact = reports.latest_quarter_rows(inputs.fact(spark, tables_dir))
+    # Every repaired line yields fact rows, so the lines carry the fact's periods.
+    fact = reports.latest_quarter_rows(inputs.fact(spark, tables_dir),
+                                       inputs.valid_lines(spark, tables_dir))
     return reports.top_lines(fact, inputs.dimension(spark, tables_dir), k)
 
 
