@@ -7,8 +7,9 @@ The join runs in three narrowing steps, each of which keeps every pair that can
    `TILES` tiles. Linked sets of n shingles differ in at most 2n/9 of them, so many of their tiles
    are identical; documents that share only a passage agree on whole tiles rarely. Sets of up to
    `SMALL` shingles offer single shingles instead: the lowest fifth, which linked sets must share.
-2. Bitmaps. Each set has a bitmap with one to two bits a shingle. Bits that differ bound the
-   overlap from above, which discards most pairs that met.
+2. Bitmaps. Each set has a bitmap with 16 to 32 bits a shingle. Bits that differ bound the
+   overlap from above, which leaves few pairs below the threshold. The bitmaps are first laid
+   over themselves, so that most pairs are discarded by an eighth of the bits.
 3. The sorted shingle arrays are intersected.
 
 Sets of up to about 240 shingles cannot lose a link; a longer pair right at the threshold
@@ -37,6 +38,7 @@ TILES = 64
 SMALL = 32
 BAND_GROWTH = 1.5
 TILE_LOAD = 3
+BITS_PER_SHINGLE = 16
 _BANDS = np.unique((SMALL * BAND_GROWTH ** np.arange(40)).astype(np.int64))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,8 +80,8 @@ def tile_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """A bit per hash value, flipped by each shingle; at least as many bits as shingles."""
-    bits = max(64, 1 << int(len(shingles) - 1).bit_length())
+    """A bit per hash value, flipped by each shingle."""
+    bits = max(64, BITS_PER_SHINGLE << int(len(shingles) - 1).bit_length())
     flips = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(bool), bitorder="little").view(np.uint64)
 
@@ -164,6 +166,7 @@ def _pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         bits = _folded([np.frombuffer(x, np.uint64) for x in group.column("bits").to_pylist()])
         order = np.argsort(sizes, kind="stable")
         sets, component, sizes, bits = sets[order], component[order], sizes[order], bits[order]
+        coarse = bits if bits.shape[1] < 8 else np.bitwise_xor.reduce(bits.reshape(len(bits), 8, -1), axis=1)
         found = []
         for start in range(0, len(sets), COMPARED_AT_ONCE):  # a tile of the pair matrix at a time
             rows = slice(start, start + COMPARED_AT_ONCE)
@@ -173,8 +176,10 @@ def _pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 a, b = np.nonzero(component[rows, None] != component[None, columns])
                 a, b = a + start, b + other
                 a, b = a[a < b], b[a < b]
-                keep = may_link(sizes[a], bits[a], sizes[b], bits[b])
-                found += zip(sets[a[keep]].tolist(), sets[b[keep]].tolist())
+                for level in (coarse, bits):
+                    keep = may_link(sizes[a], level[a], sizes[b], level[b])
+                    a, b = a[keep], b[keep]
+                found += zip(sets[a].tolist(), sets[b].tolist())
         found = [p for p in dict.fromkeys(found) if p not in seen]
         if len(seen) > 1_000_000:  # only spares repeated pairs, which the caller drops anyway
             seen.clear()
@@ -220,7 +225,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     meetings = staged(
         one_each.select("set_id", "sample.doc_id", "sample.text_key", F.explode("sample.keys").alias("key"))
         .withColumns({"met": F.min("set_id").over(here), "members": F.count("*").over(here)})
-        .where("members > 1").drop("members"), "meetings")
+        .where("members > 1"), "meetings")
 
     wanted = meetings.select("doc_id", "text_key").distinct()
     texts = docs.join(wanted, docs.text_key.eqNullSafe(wanted.text_key) & docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi")
@@ -232,7 +237,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = staged(_links(tried, sets), "links")
     grouped = connected_components(links)
 
-    placed = (meetings.select("key", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
+    # where only two sets met, the pair has been tried
+    placed = (meetings.where("members > 2").select("key", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     rest = (placed.join(split.select("key"), "key").join(sets.select("set_id", "n", "bits"), "set_id")

@@ -18,11 +18,10 @@ BLOCK_BYTES = 1 << 20
 WORD_BASE = 0x9E3779B97F4A7C15
 WINDOW_BASE = 0xC2B2AE3D27D4EB4F
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64)
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64)
+FOLDED_CODES = BYTE_CODES.copy()
+FOLDED_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -53,7 +52,7 @@ class _Powers:
 _WORD_POWERS, _WINDOW_POWERS = _Powers(WORD_BASE), _Powers(WINDOW_BASE)
 
 
-def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers = _WORD_POWERS) -> np.ndarray:
     """One hash per range [start, end) of codes, equal for equal code sequences."""
     up, down = powers.upto(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
@@ -81,7 +80,7 @@ class WordBlock:
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
         """A hash of each word; fold_case lower-cases A to Z."""
-        return _range_hashes((_FOLDED_CODES if fold_case else _BYTE_CODES)[self.data], self.starts, self.ends, _WORD_POWERS)
+        return range_hashes((FOLDED_CODES if fold_case else BYTE_CODES)[self.data], self.starts, self.ends, _WORD_POWERS)
 
     def windows(self, width: int) -> np.ndarray:
         """The first word of every run of `width` words inside one text."""
@@ -91,11 +90,14 @@ class WordBlock:
 
 def window_hashes(words: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     """A hash of the `width` word hashes that begin at each given position."""
-    return _range_hashes(words, at, at + width, _WINDOW_POWERS)
+    return range_hashes(words, at, at + width, _WINDOW_POWERS)
 
 
-def word_blocks(texts: pa.Array) -> Iterator[WordBlock]:
-    """Split the words of a string array, null texts being empty, block by block."""
+def word_blocks(texts: pa.Array, gaps: np.ndarray = SPACES) -> Iterator[WordBlock]:
+    """Split the words of a string array, null texts being empty, block by block.
+
+    `gaps` tells for each byte value whether it separates words.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -108,13 +110,13 @@ def word_blocks(texts: pa.Array) -> Iterator[WordBlock]:
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
         stop = min(stop, len(texts))
-        yield _split(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], row)
+        yield _split(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], row, gaps)
         row = stop
 
 
-def _split(data: np.ndarray, texts: np.ndarray, row: int) -> WordBlock:
+def _split(data: np.ndarray, texts: np.ndarray, row: int, gaps: np.ndarray) -> WordBlock:
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~_SPACE[data]
+    solid[1:-1] = ~gaps[data]
     begins = solid[1:-1] & ~solid[:-2]
     finishes = solid[1:-1] & ~solid[2:]
     inner = texts[(texts > 0) & (texts < len(data))]  # neighbouring texts never share a word
