@@ -251,3 +251,22 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     return labelled.join(least, "component", "left").select(
         "doc_id", "text_key", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, less those similar to one with a smaller doc_id.
+
+    Of several rows with a group's smallest doc_id, one with the smallest text hash stays; rows that
+    are equal in id and text count as one. Documents without words are similar to nothing.
+    """
+    groups = similar_groups(docs).where("n_shingles > 0")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    gone = (groups.join(first, groups.component_id.eqNullSafe(first.component_id))
+            .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))))
+            .select(F.xxhash64("doc_id", "text_key").alias("_row")).distinct())
+    again = groups.groupBy("doc_id", "text_key").count().where("count > 1")
+    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), text_key(F.col("text"))))
+    kept = keyed.join(gone, "_row", "left_anti")
+    repeated = again.select(F.xxhash64("doc_id", "text_key").alias("_row"))
+    single = kept.join(repeated, "_row", "left_anti")
+    return single.unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
