@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerlake.llm.token_counts import _byte_alphabet
-from ledgerlake.llm.wordhash import range_hashes, word_blocks
+from ledgerlake.llm.token_counts import byte_alphabet
+from ledgerlake.llm.wordhash import BYTE_CODES, range_hashes, word_blocks
 
 TRAINING_DOCUMENTS = 500  # of each language
 UNKNOWN = "und"
@@ -33,7 +34,7 @@ _GAPS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 def vocabulary_pieces(vocabulary: str) -> np.ndarray:
     """The pieces of a byte-level vocabulary of up to 8 bytes, each packed into one integer."""
-    to_byte = {c: b for b, c in _byte_alphabet().items()}
+    to_byte = {c: b for b, c in byte_alphabet().items()}
     pieces = {bytes(to_byte[c] for c in piece if c in to_byte).strip().lower() for piece in json.loads(vocabulary)["model"]["vocab"]}
     pieces |= {bytes([b]) for b in range(1, 256)}
     return np.unique(np.array([int.from_bytes(p, "big") for p in pieces if 0 < len(p) <= PIECE_BYTES and 0 not in p], np.uint64))
@@ -102,7 +103,7 @@ class LanguageModel:
         """(language number, its share of the probability) of lower-cased texts, block by block."""
         for block in word_blocks(texts, _GAPS):
             starts, ends = _parts(block.starts, block.ends)
-            hashes, sample, inverse = np.unique(range_hashes(_codes()[block.data], starts, ends), return_index=True, return_inverse=True)
+            hashes, sample, inverse = np.unique(range_hashes(BYTE_CODES[block.data], starts, ends), return_index=True, return_inverse=True)
             scores = self.word_scores(hashes, block.data, starts[sample], ends[sample])[inverse]
             sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(scores, axis=0)])
             first = np.searchsorted(starts, block.texts)
@@ -111,11 +112,6 @@ class LanguageModel:
             yield best, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
 
 
-def _codes() -> np.ndarray:
-    from ledgerlake.llm.wordhash import BYTE_CODES
-    return BYTE_CODES
-
-
 def _parts(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word ranges with those over WORD_BYTES cut into parts."""
     pieces = np.maximum(1, -(-(ends - starts) // WORD_BYTES))
@@ -167,7 +163,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    number = shared._jbroadcast.id() if hasattr(shared, "_jbroadcast") else id(shared)
+    number = uuid.uuid4().int
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if number not in _loaded:  # a worker process keeps the words it has scored
@@ -176,16 +172,16 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = _loaded[number]
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            lettered = batch.column("_lettered").to_numpy(zero_copy_only=False).astype(bool)
+            lettered = batch.column("__tmp_lettered").to_numpy(zero_copy_only=False).astype(bool)
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
             if model.languages:
-                parts = [*model.predict(batch.column("_lower"))]
+                parts = [*model.predict(batch.column("__tmp_lower"))]
                 best = np.where(lettered, np.concatenate([p[0] for p in parts] or [best]), best)
                 score = np.where(lettered, np.concatenate([p[1] for p in parts] or [score]), 0)
-            rest = batch.drop_columns(["_lettered", "_lower"])
+            rest = batch.drop_columns(["__tmp_lettered", "__tmp_lower"])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(names[best], pa.string()), pa.array(score)],
                                              [*rest.schema.names, "lang_pred", "score"])
 
     schema = docs.schema.add("lang_pred", "string").add("score", "double")
     return docs.withColumns({
-        "_lower": F.lower("text"), "_lettered": F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))}).mapInArrow(predicted, schema)
+        "__tmp_lower": F.lower("text"), "__tmp_lettered": F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))}).mapInArrow(predicted, schema)

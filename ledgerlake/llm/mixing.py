@@ -49,30 +49,30 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = PAS
     without words are in no copy. Reruns agree, whatever the partitioning.
     """
     docs = docs.withColumns({"size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-                             "_text": F.xxhash64("text")})
+                             "__tmp_text": F.xxhash64("text")})
     spread = 1 << 40
     buckets = 1 + docs.count() // BUCKET_ROWS
-    docs = docs.withColumn("_place", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "_text"), F.lit(spread)))
-    docs = docs.withColumns({"_bucket": F.floor(F.col("_place") * (buckets / spread)), "_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))})
+    docs = docs.withColumn("__tmp_place", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "__tmp_text"), F.lit(spread)))
+    docs = docs.withColumns({"__tmp_bucket": F.floor(F.col("__tmp_place") * (buckets / spread)), "__tmp_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))})
     # running sums inside a bucket of a source's queue, and the words of the buckets before it
-    sizes = docs.groupBy("source", "_source", "_bucket").agg(F.sum("size").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("size")
-    queue = sizes.select("_source", "_bucket", before.alias("_before"))
-    targets = source_targets(sizes, weights, passes, share).withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
-    inside = F.sum("size").over(Window.partitionBy("_source", "_bucket").orderBy("_place", "doc_id", "_text").rowsBetween(Window.unboundedPreceding, 0))
-    docs = (docs.withColumn("_inside", inside).join(queue, ["_source", "_bucket"]).join(targets, "_source")
-            .withColumn("_end", F.col("_before") + F.col("_inside")))
+    sizes = docs.groupBy("source", "__tmp_source", "__tmp_bucket").agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("__tmp_source").orderBy("__tmp_bucket")) - F.col("size")
+    queue = sizes.select("__tmp_source", "__tmp_bucket", before.alias("__tmp_before"))
+    targets = source_targets(sizes, weights, passes, share).withColumn("__tmp_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
+    inside = F.sum("size").over(Window.partitionBy("__tmp_source", "__tmp_bucket").orderBy("__tmp_place", "doc_id", "__tmp_text").rowsBetween(Window.unboundedPreceding, 0))
+    docs = (docs.withColumn("__tmp_inside", inside).join(queue, ["__tmp_source", "__tmp_bucket"]).join(targets, "__tmp_source")
+            .withColumn("__tmp_end", F.col("__tmp_before") + F.col("__tmp_inside")))
 
     def copy(turn):
-        end = F.col("_end") + turn * F.col("source_size")
+        end = F.col("__tmp_end") + turn * F.col("source_size")
         taken = F.least(F.col("size"), F.round("target").cast("long") - end + F.col("size"))
-        return F.struct((end / F.col("target")).alias("finish"), taken.alias("taken"))
+        return F.struct(F.try_divide(end, "target").alias("finish"), taken.alias("taken"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), copy), lambda c: c["taken"] > 0)
-    return docs.withColumn("copies", copies).drop("_text", "_place", "_bucket", "_source", "_inside", "_before", "_end")
+    return docs.withColumn("copies", copies).drop("__tmp_text", "__tmp_place", "__tmp_bucket", "__tmp_source", "__tmp_inside", "__tmp_before", "__tmp_end")
 
 
 def in_mix_order(docs: DataFrame) -> DataFrame:
     """One row for each copy of the result of `mixed`, sorted by virtual finish time."""
-    return (docs.withColumn("_copy", F.explode("copies")).withColumn("finish", F.col("_copy.finish"))
-            .drop("copies", "_copy").orderBy("finish", "doc_id"))
+    return (docs.withColumn("__tmp_copy", F.explode("copies")).withColumn("finish", F.col("__tmp_copy.finish"))
+            .drop("copies", "__tmp_copy").orderBy("finish", "doc_id"))

@@ -46,12 +46,12 @@ def numbered(docs: DataFrame, rows: int) -> DataFrame:
     interchangeable, so the numbering is the same in every run.
     """
     text = F.xxhash64("text")
-    hashed = docs.withColumns({"_text": text, "_bucket": F.pmod(F.xxhash64("doc_id", text), F.lit(1 + rows // BUCKET_ROWS))})
-    begin = (hashed.groupBy("_bucket").count()
-             .withColumn("_begin", F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")).drop("count"))
-    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy("doc_id", "_text"))
-    return (hashed.withColumn("_inside", inside).join(F.broadcast(begin), "_bucket")  # one row per BUCKET_ROWS
-            .withColumn("row_number", F.col("_begin") + F.col("_inside") - 1).drop("_text", "_bucket", "_inside", "_begin"))
+    hashed = docs.withColumns({"__tmp_text": text, "__tmp_bucket": F.pmod(F.xxhash64("doc_id", text), F.lit(1 + rows // BUCKET_ROWS))})
+    begin = (hashed.groupBy("__tmp_bucket").count()
+             .withColumn("__tmp_begin", F.sum("count").over(Window.orderBy("__tmp_bucket")) - F.col("count")).drop("count"))
+    inside = F.row_number().over(Window.partitionBy("__tmp_bucket").orderBy("doc_id", "__tmp_text"))
+    return (hashed.withColumn("__tmp_inside", inside).join(F.broadcast(begin), "__tmp_bucket")  # one row per BUCKET_ROWS
+            .withColumn("row_number", F.col("__tmp_begin") + F.col("__tmp_inside") - 1).drop("__tmp_text", "__tmp_bucket", "__tmp_inside", "__tmp_begin"))
 
 
 def sharded(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
@@ -67,6 +67,6 @@ def sharded(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), rows, seed))
 
-    return (numbered(docs, rows).withColumn("_place", place("row_number"))
-            .withColumns({"shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / shards)})
-            .drop("row_number", "_place"))
+    return (numbered(docs, rows).withColumn("__tmp_place", place("row_number"))
+            .withColumns({"shard": (F.col("__tmp_place") % shards).cast("int"), "slot": F.floor(F.col("__tmp_place") / shards)})
+            .drop("row_number", "__tmp_place"))

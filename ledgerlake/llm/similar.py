@@ -263,10 +263,10 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
     gone = (groups.join(first, groups.component_id.eqNullSafe(first.component_id))
             .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))))
-            .select(F.xxhash64("doc_id", "text_key").alias("_row")).distinct())
+            .select(F.xxhash64("doc_id", "text_key").alias("__tmp_row")).distinct())
     again = groups.groupBy("doc_id", "text_key").count().where("count > 1")
-    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), text_key(F.col("text"))))
-    kept = keyed.join(gone, "_row", "left_anti")
-    repeated = again.select(F.xxhash64("doc_id", "text_key").alias("_row"))
-    single = kept.join(repeated, "_row", "left_anti")
-    return single.unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
+    keyed = docs.withColumn("__tmp_row", F.xxhash64(F.col("doc_id").cast("long"), text_key(F.col("text"))))
+    kept = keyed.join(gone, "__tmp_row", "left_anti")
+    repeated = again.select(F.xxhash64("doc_id", "text_key").alias("__tmp_row"))
+    single = kept.join(repeated, "__tmp_row", "left_anti")
+    return single.unionByName(kept.join(repeated, "__tmp_row", "left_semi").dropDuplicates(["__tmp_row"])).drop("__tmp_row")

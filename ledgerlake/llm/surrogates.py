@@ -90,13 +90,13 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.drop("n_replaced")
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     row_key = F.xxhash64("doc_id", "text")
-    seen = staged(docs.select(row_key.alias("_row"), F.explode(F.array_distinct(found)).alias("entity")), "mentions")
+    seen = staged(docs.select(row_key.alias("__tmp_row"), F.explode(F.array_distinct(found)).alias("entity")), "mentions")
     later = _later_attempts(seen.select("entity").distinct(), key)
-    attempts = (seen.join(later, "entity").groupBy("_row")
-                .agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_attempts")))
-    docs = docs.withColumns({"_row": row_key, "_found": F.coalesce(found, F.array().cast("array<string>"))}).join(attempts, "_row", "left")
-    new = F.transform("_found", lambda e: surrogate(e, F.coalesce(F.try_element_at("_attempts", e), F.lit(0)), key))
+    attempts = (seen.join(later, "entity").groupBy("__tmp_row")
+                .agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("__tmp_attempts")))
+    docs = docs.withColumns({"__tmp_row": row_key, "__tmp_found": F.coalesce(found, F.array().cast("array<string>"))}).join(attempts, "__tmp_row", "left")
+    new = F.transform("__tmp_found", lambda e: surrogate(e, F.coalesce(F.try_element_at("__tmp_attempts", e), F.lit(0)), key))
     pieces = F.arrays_zip(F.split("text", ENTITY, -1).alias("kept"), new.alias("new"))
     text = F.array_join(F.transform(pieces, lambda p: F.concat(p["kept"], F.coalesce(p["new"], F.lit("")))), "")
-    return (docs.withColumns({"text": F.when(F.size("_found") > 0, text).otherwise(F.col("text")), "n_replaced": F.size("_found")})
-            .drop("_row", "_found", "_attempts"))
+    return (docs.withColumns({"text": F.when(F.size("__tmp_found") > 0, text).otherwise(F.col("text")), "n_replaced": F.size("__tmp_found")})
+            .drop("__tmp_row", "__tmp_found", "__tmp_attempts"))

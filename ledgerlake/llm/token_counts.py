@@ -18,7 +18,7 @@ PIECES = regex.compile(
 REMEMBERED_PIECES = 500_000
 
 
-def _byte_alphabet() -> dict[int, str]:
+def byte_alphabet() -> dict[int, str]:
     """The character that stands for each byte in such vocabularies: its own if it is visible."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
@@ -36,7 +36,7 @@ class MergeCounter(dict):
             raise ValueError("not a plain byte-level BPE vocabulary")
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self.alphabet = _byte_alphabet()
+        self.alphabet = byte_alphabet()
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
 
