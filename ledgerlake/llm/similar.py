@@ -39,6 +39,7 @@ SMALL = 32
 BAND_GROWTH = 1.5
 TILE_LOAD = 3
 BITS_PER_SHINGLE = 16
+TASKS_PER_GROUP = 8
 _BANDS = np.unique((SMALL * BAND_GROWTH ** np.arange(40)).astype(np.int64))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -241,8 +242,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     placed = (meetings.where("members > 2").select("key", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = (placed.join(split.select("key"), "key").join(sets.select("set_id", "n", "bits"), "set_id")
-            .repartition("key").sortWithinPartitions("key").mapInArrow(_pairs_across, "a long, b long").distinct())
+    # two sets may meet at many keys; the keys of a group share few tasks, which report a pair once
+    rest = (placed.join(split.select("key", "low"), "key").join(sets.select("set_id", "n", "bits"), "set_id")
+            .repartition("low", F.pmod("key", F.lit(TASKS_PER_GROUP))).sortWithinPartitions("key").drop("low").mapInArrow(_pairs_across, "a long, b long").distinct())
     grouped = staged(connected_components(links.union(_links(rest, sets))), "components")
 
     labelled = (signatures.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
