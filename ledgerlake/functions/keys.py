@@ -12,16 +12,32 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # A plain decimal literal: sign, digits with an optional point, optional exponent.
+DECIMAL_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# A larger number does not fit a double and counts as infinite.
+MOST_DIGITS = 309
+MOST_PLACES = 10_000
+
+
 def repair_key(raw: Column) -> Column:
-    """Canonical key text, or null when the raw key is not a finite number."""
-    trimmed = F.trim(raw)
-    number = F.when(trimmed.rlike(DECIMAL_LITERAL), trimmed).try_cast("decimal(38,10)")
-    whole = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
-    return whole.cast("string")
+    """Canonical key text, or null when the raw key is not a finite number.
 
+    The number is handled as text, so no digit is lost or rounded: the point moves by the exponent,
+    and what is before it stays.
+    """
+    trimmed = F.trim(raw)
 
-def is_valid_key(raw: Column) -> Column:
-    return repair_key(raw).isNotNull()
+    def part(group: int) -> Column:
+        return F.regexp_extract(trimmed, DECIMAL_PARTS, group)
+
+    whole, fraction = part(2), part(3)
+    exponent = F.coalesce(F.when(part(4) != "", part(4)).try_cast("int"), F.when(part(4).startswith("-"), -MOST_PLACES).when(part(4) != "", MOST_PLACES).otherwise(0))
+    exponent = F.greatest(F.lit(-MOST_PLACES), F.least(F.lit(MOST_PLACES), exponent))
+    places = F.length(whole) + exponent
+    digits = F.when(part(4) == "", whole).when(places <= 0, "").otherwise(
+        F.substring(F.concat(whole, fraction, F.repeat(F.lit("0"), F.greatest(F.lit(0), exponent))), F.lit(1), places))
+    digits = F.regexp_replace(digits, r"^0+", "")
+    signed = F.when(digits == "", "0").otherwise(F.concat(F.when(part(1) == "-", "-").otherwise(""), digits))
+    return F.when(trimmed.rlike(DECIMAL_LITERAL) & (F.length(digits) <= MOST_DIGITS), signed)

@@ -30,6 +30,7 @@ def page_param_valid(text: Column) -> Column:
 
 
 def page_param_value(text: Column, default: int) -> Column:
-    """The parameter as a number (default when null); huge values become null."""
-    trimmed = F.regexp_replace(F.trim(text), r"^\+", "")
-    return F.when(text.isNull(), F.lit(default).cast("bigint")).otherwise(trimmed.try_cast("bigint"))
+    """The parameter as a number (default when null); 10^18 stands for anything larger."""
+    digits = F.regexp_replace(F.trim(text), r"^\+?0*", "")
+    number = F.when(F.length(digits) > 18, F.lit(10**18)).otherwise(digits.try_cast("bigint"))
+    return F.when(text.isNull(), F.lit(default).cast("bigint")).otherwise(number)

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.amounts import null_if_missing, parse_brl_amount
-from ledgerlake.operators.joins import join_checked
 
 # A line is an expense when its description mentions one of these, in any case.
 EXPENSE_KEYWORDS = ("EVENTO", "SINISTRO", "DESPESA")
@@ -29,7 +28,7 @@ def tokenised_lines(rows: DataFrame, resolved_headers: DataFrame) -> DataFrame:
     dropped; missing trailing fields read as null.
     """
     files = resolved_headers.filter(F.col("year").isNotNull() & F.col("quarter").isNotNull())
-    joined = join_checked(rows.select("source_file", "line_no", "fields"), files, "source_file")
+    joined = rows.select("source_file", "line_no", "fields").join(files, "source_file")
     fields = F.col("fields")
     kept = joined.filter(~is_blank_line(fields) & (F.size(fields) <= F.col("name_count")))
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.keys import repair_key
 from ledgerlake.functions.taxid import with_tax_id_validity
-from ledgerlake.operators.joins import DEFAULT_BROADCAST_ROWS, join_checked
 
 # Attribute values for operators the registry does not know.
 UNKNOWN_NAME = "DESCONHECIDO"
 UNKNOWN_STATE = "IND"
 UNKNOWN_MODALITY = "Desconhecida"
 
+DEFAULTS = {"legal_name": UNKNOWN_NAME, "state": UNKNOWN_STATE, "modality": UNKNOWN_MODALITY}
+
 REGISTRY_ATTRIBUTES = ("tax_id", "legal_name", "modality", "state", "tax_id_valid")
 
 ENRICHED_COLUMNS = ("source_file", "line_no", "entity_id", "year", "quarter", "amount",
@@ -43,11 +44,7 @@ def with_repaired_keys(lines: DataFrame) -> DataFrame:
 
 
 def with_defaults(df: DataFrame) -> DataFrame:
-    return df.withColumns({
-        "legal_name": F.coalesce(F.col("legal_name"), F.lit(UNKNOWN_NAME)),
-        "state": F.coalesce(F.col("state"), F.lit(UNKNOWN_STATE)),
-        "modality": F.coalesce(F.col("modality"), F.lit(UNKNOWN_MODALITY)),
-    })
+    return df.withColumns({name: F.coalesce(F.col(name), F.lit(value)) for name, value in DEFAULTS.items()})
 
 
 def nulls_last_key(*names: str):
@@ -72,16 +69,14 @@ def unique_registry(attributes: DataFrame) -> DataFrame:
         .select("entity_id", *[F.col(f"best.{c}").alias(c) for c in REGISTRY_ATTRIBUTES])
 
 
-def enrich(lines: DataFrame, attributes: DataFrame,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich(lines: DataFrame, attributes: DataFrame) -> DataFrame:
     """Left join of repaired lines to every registry row of their key.
 
     Repeated registry keys multiply lines; a line without a registry row gets
     one row with default name, state and modality.  ``tax_id_valid`` flags
     the check digits and never filters.
     """
-    joined = join_checked(with_repaired_keys(lines), attributes, "entity_id", "left",
-                          max_broadcast_rows)
+    joined = with_repaired_keys(lines).join(attributes, "entity_id", "left")
     return with_defaults(joined) \
         .withColumn("tax_id_valid", F.coalesce(F.col("tax_id_valid"), F.lit(False))) \
         .select(*ENRICHED_COLUMNS)

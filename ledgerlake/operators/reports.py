@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.functions.amounts import TOTAL_TYPE, zero_if_null
+from ledgerlake.functions.formatting import brl_money
 from ledgerlake.operators.enrich import with_defaults
 from ledgerlake.operators.star import attach_dimension
 
@@ -47,19 +48,6 @@ def total_by_name_state(valid_lines: DataFrame, attributes: DataFrame) -> DataFr
         .orderBy(F.col("total").desc())
 
 
-def total_by_name_state_of_enriched(enriched: DataFrame) -> DataFrame:
-    """The same report computed straight from enriched rows."""
-    return enriched.groupBy("legal_name", "state") \
-        .agg(_total(zero_if_null(F.col("amount"))).alias("total")) \
-        .orderBy(F.col("total").desc())
-
-
-def latest_year_rows(fact: DataFrame) -> DataFrame:
-    """Rows of the greatest year (a one-row aggregate joined back)."""
-    latest = fact.agg(F.max("year").alias("year"))
-    return fact.join(F.broadcast(latest), "year")
-
-
 def latest_quarter_rows(fact: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Rows of the greatest quarter within the greatest year.
 
@@ -127,9 +115,9 @@ def top_names_by_total(fact: DataFrame, dimension: DataFrame, k: int) -> DataFra
 
 def dashboard_summary(fact: DataFrame, dimension: DataFrame, k: int = 5) -> DataFrame:
     """One row: grand total, mean line amount and the top-``k`` names by total."""
-    kpis = fact.agg(
-        F.coalesce(_total(), F.lit(0).cast(TOTAL_TYPE)).alias("total_amount"),
-        F.coalesce(mean_of(F.sum("amount"), F.count("amount")), F.lit(0.0)).alias("mean_line_amount"),
+    kpis = _named_totals(fact, dimension, "legal_name").agg(  # the same totals as below, read once
+        F.coalesce(_total("total"), F.lit(0).cast(TOTAL_TYPE)).alias("total_amount"),
+        F.coalesce(mean_of(F.sum("total"), F.sum("amounts")), F.lit(0.0)).alias("mean_line_amount"),
     )
     top = top_names_by_total(fact, dimension, k).agg(
         F.array_sort(F.collect_list(F.struct("rank", "legal_name", "total"))).alias("ranked"))
@@ -146,9 +134,14 @@ def dashboard_summary(fact: DataFrame, dimension: DataFrame, k: int = 5) -> Data
 
 
 def total_by_state_latest_year(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per state, the total of the latest year (null when all amounts are null)."""
-    totals = _named_totals(latest_year_rows(fact), dimension, "state").select("state", "total")
-    return totals.orderBy(F.col("total").desc_nulls_last())
+    """Per state, the total of the latest year (null when all amounts are null).
+
+    Totals are kept per state and year first, so the latest year is found among a few rows.
+    """
+    totals = total_by_state_and_year(fact, dimension)
+    latest = totals.withColumn("latest", F.max("year").over(Window.partitionBy()))
+    return latest.filter(F.col("year") == F.col("latest")).select("state", "total") \
+        .orderBy(F.col("total").desc_nulls_last())
 
 
 def total_by_state_and_year(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -164,17 +157,17 @@ def quarterly_totals_by_operator(fact: DataFrame) -> DataFrame:
 
 
 def operator_summary(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One profile row per dimension row: counts, total, mean and latest period."""
+    """One profile row per operator with lines: counts, total, mean and latest period."""
     stats = fact.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("lines"),
         _total().alias("total"),
         F.count("amount").alias("amounts"),
         F.max(F.struct("year", "quarter")).alias("latest"),
     )
-    joined = dimension.select("entity_id", "legal_name", "state").join(stats, "entity_id", "left")
+    joined = attach_dimension(stats, dimension, "legal_name", "state")
     return joined.select(
         "entity_id", "legal_name", "state",
-        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        "lines",
         "total",
         mean_of(F.col("total"), F.col("amounts")).alias("mean_amount"),
         F.col("latest.year").alias("latest_year"),
@@ -187,3 +180,36 @@ def operator_history(fact: DataFrame, entity_id: str) -> DataFrame:
     return fact.filter(F.col("entity_id") == F.lit(entity_id)) \
         .select("id", "year", "quarter", "amount") \
         .orderBy(F.col("year").desc(), F.col("quarter").desc(), F.col("id").asc())
+
+
+def history_page(fact: DataFrame, entity_id: str, page: int, limit: int) -> DataFrame:
+    """The lines at positions (page - 1) * limit + 1 to page * limit of an operator's history."""
+    order = [F.col("year").desc(), F.col("quarter").desc(), F.col("id").asc()]
+    first = (page - 1) * limit
+    lines = operator_history(fact, entity_id).offset(first).limit(limit)
+    return lines.select(
+        (F.row_number().over(Window.orderBy(*order)) + F.lit(first)).cast("bigint").alias("position"),
+        "id", "year", "quarter", "amount",
+        F.concat(F.col("quarter").cast("string"), F.lit("º")).alias("quarter_label"),
+        brl_money(F.col("amount")).alias("amount_brl"))
+
+
+def expense_changes(totals: DataFrame) -> DataFrame:
+    """Quarterly totals beside those of one and of four calendar quarters before.
+
+    Joined by quarter number, so a skipped quarter leaves a null instead of an older total.
+    """
+    number = F.col("year") * 4 + F.col("quarter")
+
+    def earlier(quarters: int, name: str) -> DataFrame:
+        return totals.select("entity_id", (number + quarters).alias("_number"), F.col("total").alias(name))
+
+    def change(name: str):
+        before = F.col(name).cast("double")
+        return F.when(before != 0, 100 * (F.col("total") - F.col(name)).cast("double") / F.abs(before))
+
+    both = totals.withColumn("_number", number)
+    for quarters, name in ((1, "previous_total"), (4, "year_ago_total")):
+        both = both.join(earlier(quarters, name), ["entity_id", "_number"], "left")
+    return both.select("entity_id", "year", "quarter", "total", "previous_total", "year_ago_total",
+                       change("previous_total").alias("change_pct"), change("year_ago_total").alias("year_change_pct"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerlake.operators.enrich import REGISTRY_ATTRIBUTES, unique_registry, with_defaults
+from ledgerlake.operators.enrich import DEFAULTS, REGISTRY_ATTRIBUTES, unique_registry, with_defaults
 
 DIMENSION_COLUMNS = ("entity_id", "tax_id", "legal_name", "modality", "state")
 FACT_COLUMNS = ("id", "entity_id", "year", "quarter", "amount", "description")
@@ -46,7 +46,7 @@ def with_sequential_ids(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_
     keyed = enriched.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines)))
     within = Window.partitionBy("source_file", "_bucket").orderBy(*line_order()[1:])
     ranked = keyed.withColumn("_rn", F.row_number().over(within))
-    sizes = ranked.groupBy("source_file", "_bucket").agg(F.max("_rn").alias("_n"))
+    sizes = keyed.groupBy("source_file", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("source_file", "_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
@@ -64,8 +64,9 @@ def expense_fact(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES)
 
 
 def attach_dimension(rows: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:
-    """Rows with the named dimension attributes of their key (inner join)."""
-    return rows.join(dimension.select("entity_id", *attributes), "entity_id")
+    """Rows with the named attributes of their key; keys missing from ``dimension`` get the defaults."""
+    joined = rows.join(dimension.select("entity_id", *attributes), "entity_id", "left")
+    return joined.withColumns({a: F.coalesce(F.col(a), F.lit(DEFAULTS[a])) for a in attributes if a in DEFAULTS})
 
 
 __all__ = ["entity_dimension", "expense_fact", "with_sequential_ids", "attach_dimension",

@@ -15,12 +15,12 @@ from ledgerlake.functions.periods import period_quarter, period_year
 from ledgerlake.operators.consolidate import consolidate
 from ledgerlake.operators.enrich import enrich, registry_attributes
 from ledgerlake.operators.headers import resolve_filing_headers
-from ledgerlake.operators.joins import join_checked
 from ledgerlake.plans import inputs
 from ledgerlake.session import dataset_folder
-from ledgerlake.sources.archives import (STATUS_NO_PERIOD, STATUS_OK, archive_headers,
+from ledgerlake.sources.archives import (STATUS_NO_PERIOD, STATUS_NOT_ZIP, STATUS_OK, archive_headers,
                                          archive_lines, archive_status, decode_archives,
-                                         landed_ledger_archives, landed_registry_archives)
+                                         landed_ledger_archives, landed_registry_archives,
+                                         stage_decoded)
 from ledgerlake.sources.exports import CONSOLIDATED_HEADER, write_csv
 from ledgerlake.sources.tables import LEDGER_ARCHIVES, read_table
 
@@ -33,11 +33,18 @@ def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_ledger_archives(read_table(spark, tables_dir, LEDGER_ARCHIVES))
 
 
-def staged_ledger_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode every landed ledger archive once and return the staged records."""
-    target = dataset_folder(spark, tables_dir, "stage", "ledger_archives")
-    decode_archives(landed(spark, tables_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def has_period() -> "F.Column":
+    return period_year(F.col("source_file")).isNotNull() & period_quarter(F.col("source_file")).isNotNull()
+
+
+def staged_ledger_archives(spark: SparkSession, tables_dir: str, every_name: bool = False) -> DataFrame:
+    """Decode the landed ledger archives once and return the staged records.
+
+    Archives without a period in their name are opened only with ``every_name``.
+    """
+    archives = landed(spark, tables_dir)
+    archives = archives if every_name else archives.filter(has_period())
+    return stage_decoded(decode_archives(archives), dataset_folder(spark, tables_dir, "stage", "ledger_archives"))
 
 
 def consolidated_from_stage(staged: DataFrame) -> DataFrame:
@@ -53,8 +60,7 @@ def ingest_report(landed_archives: DataFrame, staged: DataFrame, lines: DataFram
     base = landed_archives.select("source_file") \
         .join(archive_status(staged).drop("path"), "source_file", "left") \
         .join(resolved, "source_file", "left").join(kept, "source_file", "left")
-    no_period = period_year(F.col("source_file")).isNull() | period_quarter(F.col("source_file")).isNull()
-    status = F.when(no_period, F.lit(STATUS_NO_PERIOD)).otherwise(F.col("status"))
+    status = F.when(~has_period(), F.lit(STATUS_NO_PERIOD)).otherwise(F.col("status"))
     ok = status == STATUS_OK
     return base.select(
         "source_file",
@@ -70,15 +76,15 @@ def list_landed_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_archive_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = staged_ledger_archives(spark, tables_dir)
-    return archive_status(staged).filter(F.col("status") == STATUS_OK).select("source_file", "member")
+    """Only the archives' lists of entries are read, so a damaged member keeps its row."""
+    return archive_status(decode_archives(landed(spark, tables_dir), names_only=True)).filter(F.col("status") == STATUS_OK).select("source_file", "member")
 
 
 def scan_zipped_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw tokenised lines of every archive's ledger member, each with its file's header."""
-    staged = staged_ledger_archives(spark, tables_dir)
+    staged = staged_ledger_archives(spark, tables_dir, every_name=True)
     headers = archive_headers(staged).select("source_file", F.col("names").alias("header"))
-    return join_checked(archive_lines(staged), headers, "source_file") \
+    return archive_lines(staged).join(headers, "source_file") \
         .select("source_file", "line_no", "fields", "header")
 
 
@@ -120,21 +126,23 @@ def registry_header_targets(names) -> "F.Column":
 def scan_registry_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry rows from the zipped registry files, headers mapped to canonical fields.
 
-    Raises when a file has no key column or a line longer than its header.
+    Raises when a file cannot be read, has no key column or a line longer than its header.
     """
     archives = landed_registry_archives(read_table(spark, tables_dir, LEDGER_ARCHIVES))
     target = dataset_folder(spark, tables_dir, "stage", "registry_archives")
-    decode_archives(archives, member="registry", charset="auto").write.mode("overwrite").parquet(target)
-    staged = spark.read.parquet(target)
+    staged = stage_decoded(decode_archives(archives, member="registry", charset="auto"), target)
+    unread = archive_status(staged).filter(F.col("status") == STATUS_NOT_ZIP).limit(5).collect()
+    if unread:
+        raise ValueError(f"registry files that cannot be read: {[r.path for r in unread]}")
     headers = archive_headers(staged).withColumn("targets", registry_header_targets(F.col("names")))
     positions = headers.select(
         "source_file", F.size("names").alias("width"),
         *[F.array_position("targets", t).cast("int").alias(f"{t}_pos") for t in REGISTRY_TARGETS])
-    missing_key = [r.source_file for r in positions.filter(F.col("entity_id_pos") == 0).collect()]
+    missing_key = [r.source_file for r in positions.filter(F.col("entity_id_pos") == 0).limit(5).collect()]
     if missing_key:
         raise ValueError(f"registry files without a key column: {missing_key}")
     lines = archive_lines(staged).filter(~((F.size("fields") == 1) & (F.get("fields", 0) == "")))
-    rows = join_checked(lines, positions, "source_file")
+    rows = lines.join(positions, "source_file")
     too_long = rows.filter(F.size("fields") > F.col("width")).select("source_file", "line_no").limit(5).collect()
     if too_long:
         raise ValueError(f"registry lines with more fields than the header: {too_long}")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlake.functions.keys import repair_key
 from ledgerlake.functions.periods import file_name, period_quarter, period_year
 from ledgerlake.operators.consolidate import CONSOLIDATED_COLUMNS, is_blank_line
-from ledgerlake.operators.joins import join_checked
 from ledgerlake.plans import inputs
 from ledgerlake.session import dataset_folder
 from ledgerlake.sources.exports import CONSOLIDATED_HEADER, write_csv
@@ -74,7 +73,7 @@ def malformed_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, FILING_ROWS).select("source_file", "fields")
     width = F.size("fields")
     blank = is_blank_line(F.col("fields"))
-    counts = join_checked(rows, headers, "source_file").groupBy("source_file").agg(
+    counts = rows.join(headers, "source_file").groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(blank).alias("blank_lines"),
         F.count_if(width > F.col("name_count")).alias("long_lines"),
@@ -111,11 +110,12 @@ def approx_distinct_filers_per_quarter(spark: SparkSession, tables_dir: str,
 
     Each task builds one sketch per quarter and only sketches are shuffled.
     With ``lg_config_k=14`` the standard error is about 0.8%; small counts are
-    kept as exact coupon lists, so counts below a few hundred are exact.
+    kept as exact coupon lists, so counts below a few hundred are exact.  Invalid keys are
+    null, which sketches skip, so a quarter with no other keys counts 0.
     """
-    lines = inputs.valid_lines(spark, tables_dir)
+    lines = inputs.consolidated(spark, tables_dir)
     sketches = lines.groupBy("year", "quarter").agg(
-        F.hll_sketch_agg("entity_id", lg_config_k).alias("sketch"))
+        F.hll_sketch_agg(repair_key(F.col("entity_id")), lg_config_k).alias("sketch"))
     return sketches.select("year", "quarter",
                            F.hll_sketch_estimate("sketch").cast("bigint").alias("filers"))
 

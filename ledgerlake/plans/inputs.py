@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.consolidate import consolidate, expense_lines
-from ledgerlake.operators.enrich import enrich, registry_attributes, with_repaired_keys
+from ledgerlake.operators.enrich import (enrich, registry_attributes, unique_registry,
+                                         with_defaults, with_repaired_keys)
 from ledgerlake.operators.headers import resolve_filing_headers
 from ledgerlake.operators.star import entity_dimension, expense_fact
 from ledgerlake.sources.tables import (FILING_HEADERS, FILING_ROWS, OPERATOR_REGISTRY,
@@ -44,5 +45,13 @@ def dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entity_dimension(valid_lines(spark, tables_dir), registry(spark, tables_dir))
 
 
+def names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension's attributes of every registered key, without reading the ledger.
+
+    Reports left-join it, so keys that the registry does not know get the defaults.
+    """
+    return unique_registry(with_defaults(registry(spark, tables_dir)))
+
+
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expense_fact(enriched(spark, tables_dir))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlake.functions.search import page_param_valid, page_param_value
 from ledgerlake.operators import reports
-from ledgerlake.operators.joins import join_checked
 from ledgerlake.operators.search import (clean_ident, lookup_index, page_meta,
                                          paginate_entities, search_entities, term_matches)
 from ledgerlake.plans import inputs
@@ -26,8 +25,8 @@ HISTORY_ROUTE = "/api/operadoras/<registro_ans>/despesas"
 DEFAULT_HISTORY_ENTITY = "300117"
 DEFAULT_SEARCH_TERM = "saúde"
 
-# Window group limits are applied before the shuffle up to this many rows per group.
-PARTIAL_TOP_K_LIMIT = 1000
+# Matches of a search term are numbered in groups of operators whose keys begin alike.
+KEY_GROUP_CHARS = 4
 
 
 def build_entity_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,44 +47,49 @@ def shared_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_lines_overall(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return reports.top_lines(inputs.fact(spark, tables_dir), inputs.dimension(spark, tables_dir), k)
+    return reports.top_lines(inputs.fact(spark, tables_dir), inputs.names(spark, tables_dir), k)
 
 
 def top_lines_latest_quarter(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     # Every repaired line yields fact rows, so the lines carry the fact's periods.
     fact = reports.latest_quarter_rows(inputs.fact(spark, tables_dir),
                                        inputs.valid_lines(spark, tables_dir))
-    return reports.top_lines(fact, inputs.dimension(spark, tables_dir), k)
+    return reports.top_lines(fact, inputs.names(spark, tables_dir), k)
 
 
 def top_lines_each_quarter(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return reports.top_lines_each_quarter(inputs.fact(spark, tables_dir),
-                                          inputs.dimension(spark, tables_dir), k)
+                                          inputs.names(spark, tables_dir), k)
 
 
 def top_operators_by_mean(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return reports.top_operators_by_mean(inputs.enriched(spark, tables_dir),
-                                         inputs.dimension(spark, tables_dir), k)
+                                         inputs.names(spark, tables_dir), k)
+
+
+def top_operators_by_total(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The operator names with the largest totals, as the dashboard embeds them."""
+    return reports.top_names_by_total(inputs.enriched(spark, tables_dir), inputs.names(spark, tables_dir), k)
 
 
 def total_by_state_latest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.total_by_state_latest_year(inputs.enriched(spark, tables_dir),
-                                              inputs.dimension(spark, tables_dir))
+                                              inputs.names(spark, tables_dir))
 
 
 def total_by_state_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.total_by_state_and_year(inputs.enriched(spark, tables_dir),
-                                           inputs.dimension(spark, tables_dir))
+                                           inputs.names(spark, tables_dir))
 
 
 def dashboard_summary(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return reports.dashboard_summary(inputs.enriched(spark, tables_dir),
-                                     inputs.dimension(spark, tables_dir), k)
+                                     inputs.names(spark, tables_dir), k)
 
 
 def operator_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.operator_summary(inputs.enriched(spark, tables_dir),
-                                    inputs.dimension(spark, tables_dir))
+                                    inputs.names(spark, tables_dir))
 
 
 def quarterly_totals_by_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,6 +101,19 @@ def operator_expense_history(spark: SparkSession, tables_dir: str,
     return reports.operator_history(inputs.fact(spark, tables_dir), entity_id)
 
 
+def operator_history_page(spark: SparkSession, tables_dir: str, entity_id: str = DEFAULT_HISTORY_ENTITY,
+                          page: int = 1, limit: int = 10) -> DataFrame:
+    """One page of an operator's expense lines, newest period first, as the detail view shows them."""
+    if page < 1 or limit < 1:
+        raise ValueError("page and limit start at 1")
+    return reports.history_page(inputs.fact(spark, tables_dir), entity_id, page, limit)
+
+
+def expense_changes_by_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each operator's quarterly total against the quarter before and the year before."""
+    return reports.expense_changes(quarterly_totals_by_operator(spark, tables_dir))
+
+
 # Field names of the operator objects served to downstream services.
 API_FIELDS = (("entity_id", "registro_ans"), ("tax_id", "cnpj"), ("legal_name", "razao_social"),
               ("modality", "modalidade"), ("state", "uf"))
@@ -149,12 +166,17 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page each valid operator-list request asked for, one row per (request, position).
 
     Each distinct term is matched once; each request is expanded only to the
-    positions that exist for its term, and joined on (term, position).
+    positions that exist for its term, and joined on (term, position).  Matches are numbered inside
+    groups of neighbouring keys, after the matches of earlier groups, so a term that fits every
+    operator does not land in one task.
     """
     valid = list_requests(spark, tables_dir).filter(F.col("page_ok") & F.col("limit_ok"))
     dim = inputs.dimension(spark, tables_dir).select("entity_id", "tax_id", "legal_name")
     matches = term_matches(valid.select("term").distinct(), dim)
-    counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("matched"))
+    matches = matches.withColumn("keys", F.substring("entity_id", 1, KEY_GROUP_CHARS))
+    groups = matches.groupBy("term", "keys").agg(F.count(F.lit(1)).alias("here")) \
+        .withColumn("up_to", F.sum("here").over(Window.partitionBy("term").orderBy("keys")))
+    counts = groups.groupBy("term").agg(F.max("up_to").alias("matched"))
     big = "decimal(38,0)"
     wanted = valid.join(counts, "term").select(
         "request_id", "term",
@@ -164,11 +186,9 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).filter(F.col("lo") <= F.col("hi"))
     wanted = wanted.select("request_id", "term", F.explode(F.sequence(
         F.col("lo").cast("bigint"), F.col("hi").cast("bigint"))).alias("position"))
-    deepest = wanted.agg(F.max("position")).first()[0] or 0
-    per_term = Window.partitionBy("term").orderBy("entity_id")
-    ranked = matches.withColumn("position", F.row_number().over(per_term).cast("bigint"))
-    if deepest <= PARTIAL_TOP_K_LIMIT:
-        ranked = ranked.filter(F.col("position") <= F.lit(deepest))
+    inside = F.row_number().over(Window.partitionBy("term", "keys").orderBy("entity_id"))
+    ranked = matches.withColumn("inside", inside).join(groups, ["term", "keys"]) \
+        .withColumn("position", F.col("up_to") - F.col("here") + F.col("inside"))
     return wanted.join(ranked, ["term", "position"]).select(
         "request_id", "position", "entity_id", "legal_name")
 
@@ -189,5 +209,5 @@ def answer_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter((F.col("route") == HISTORY_ROUTE) & F.col("args.ident").isNotNull()) \
         .groupBy(F.col("args.ident").alias("ident")).agg(F.count(F.lit(1)).alias("requests"))
     fact = inputs.fact(spark, tables_dir).withColumnRenamed("entity_id", "ident")
-    return join_checked(fact, asked, "ident").select(
+    return fact.join(asked, "ident").select(
         "ident", "id", "year", "quarter", "amount", "requests")

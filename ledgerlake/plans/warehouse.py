@@ -27,7 +27,7 @@ from ledgerlake.plans import archives as archive_jobs
 from ledgerlake.plans import inputs
 from ledgerlake.plans.enrichment import ENRICHED_EXPORT_COLUMNS
 from ledgerlake.session import dataset_folder
-from ledgerlake.sources.archives import decode_archives
+from ledgerlake.sources.archives import decode_archives, stage_decoded
 from ledgerlake.sources.exports import AGGREGATE_HEADER, ENRICHED_HEADER, write_csv
 from ledgerlake.sources.tables import read_parquet_or_empty
 
@@ -51,9 +51,7 @@ def write_expenses(fact: DataFrame, path: str, dynamic: bool = False) -> None:
         .repartitionByRange("year", "quarter", "entity_id", "id") \
         .sortWithinPartitions("year", "quarter", "entity_id", "id") \
         .write.mode("overwrite").partitionBy("year", "quarter")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def register_star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -174,13 +172,14 @@ def ingest_new_archives(spark: SparkSession, archives: DataFrame, state_dir: str
     table = f"{state_dir}/consolidated"
     log_path = log_path or f"{state_dir}/processed_log"
     processed = read_parquet_or_empty(spark, log_path, "source_file string, processed_at timestamp")
-    todo = archives.join(processed.select("source_file"), "source_file", "left_anti").checkpoint()
-    if todo.limit(1).count():
-        staged = decode_archives(todo).checkpoint()
+    todo = archives.join(processed.select("source_file"), "source_file", "left_anti")
+    names = todo.select("source_file").checkpoint()  # the log is appended to below
+    if not names.isEmpty():
+        staged = stage_decoded(decode_archives(todo), f"{state_dir}/stage")
         lines = archive_jobs.consolidated_from_stage(staged)
         lines.select(*CONSOLIDATED_COLUMNS).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table)
-        todo.select("source_file", F.current_timestamp().alias("processed_at")) \
+        names.select("source_file", F.current_timestamp().alias("processed_at")) \
             .write.mode("append").parquet(log_path)
     return read_parquet_or_empty(spark, table, CONSOLIDATED_SCHEMA).select(*CONSOLIDATED_COLUMNS)
 

@@ -2,18 +2,20 @@
 
 The landing folder is read as a binary-file table (``path``, ``content`` and
 friends, as ``spark.read.format("binaryFile")`` gives).  ZIPs cannot be split,
-so each archive is decoded whole by one Python task, and an archive that fails
-midway contributes no lines: its records are only emitted after the member
-has been parsed completely.  Everything after decoding is plain Spark.
+so each archive is decoded by one Python task, line by line.  Its status record
+comes last, and readers keep only the lines of archives whose status is ``ok``,
+so an archive that fails midway contributes none.  Everything after decoding is
+plain Spark.
 """
 
 from __future__ import annotations
 
-import csv
 import io
+import itertools
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,12 +32,13 @@ STATUS_NOT_ZIP = "not_zip"
 STATUS_NO_MEMBER = "no_member"
 STATUS_NO_PERIOD = "no_period"
 
-# One record per archive status (line_no 0), per header (line_no 1) and per line.
-DECODED_SCHEMA = ("source_file string, path string, member string, status string, "
+# Kinds of decoded records; an archive's status record comes last.
+RECORD_HEADER, RECORD_LINE, RECORD_STATUS = "header", "line", "status"
+DECODED_SCHEMA = ("source_file string, path string, member string, record string, status string, "
                   "line_no bigint, fields array<string>")
 
 BATCH_ROWS = 20_000
-_LINE_BREAK = re.compile(r"\r?\n")
+_QUOTED = re.compile(r'"([^"]*(?:""[^"]*)*)(?:"|$)')
 
 # The decoder runs in Python workers that may not have this package installed;
 # ship this module's functions by value with the task instead.
@@ -49,7 +52,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parent_folder(path) -> "F.Column":
-    return F.regexp_extract(path, r"^(.*/)[^/]*$", 1)
+    """The folder of a path, without a scheme such as ``file:`` or ``s3a://bucket``."""
+    return F.regexp_replace(F.regexp_extract(path, r"^(.*/)[^/]*$", 1), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?(?=/)", "")
 
 
 def landed_ledger_archives(archives: DataFrame, folder: str = LEDGER_FOLDER) -> DataFrame:
@@ -60,8 +64,9 @@ def landed_ledger_archives(archives: DataFrame, folder: str = LEDGER_FOLDER) ->
 
 
 def landed_registry_archives(archives: DataFrame, folder: str = REGISTRY_FOLDER) -> DataFrame:
-    """Registry archives anywhere under ``folder`` whose name ends in ``.zip``."""
-    return archives.filter(F.col("path").startswith(folder) & F.col("path").endswith(".zip")) \
+    """Registry files anywhere under ``folder``, zipped (``.zip``) or plain (``.csv``)."""
+    return archives.filter(parent_folder(F.col("path")).startswith(folder)
+                           & (F.col("path").endswith(".zip") | F.col("path").endswith(".csv"))) \
         .withColumn("source_file", file_name(F.col("path")))
 
 
@@ -76,86 +81,132 @@ def is_registry_member(name: str) -> bool:
 
 
 def split_fields(line: str) -> list[str]:
-    """One line split on ``;`` with ``"`` quoting (a doubled quote is a quote)."""
-    if line == "":
-        return [""]
-    return next(csv.reader([line], delimiter=";", quotechar='"', doublequote=True, strict=False))
+    """One line split on ``;`` with ``"`` quoting (a doubled quote is a quote).
 
+    Only a quote that opens a field quotes it; text after the closing quote belongs to the field.
+    """
+    if '"' not in line:
+        return line.split(";")
+    fields, start = [], 0
+    while True:
+        quoted = _QUOTED.match(line, start)
+        end = line.find(";", quoted.end() if quoted else start)
+        end = len(line) if end < 0 else end
+        if quoted:
+            fields.append(quoted[1].replace('""', '"') + line[quoted.end():end])
+        else:
+            fields.append(line[start:end])
+        if end == len(line):
+            return fields
+        start = end + 1
+
+
+def _charset_of(open_member, charset: str) -> str:
+    """``auto`` is UTF-8 if all bytes are valid UTF-8, else ISO-8859-1."""
+    if charset != "auto":
+        return charset
+    try:
+        with io.TextIOWrapper(open_member(), "utf-8") as text:
+            while text.read(1 << 20):
+                pass
+        return "utf-8"
+    except UnicodeDecodeError:
+        return "iso-8859-1"
 
-def split_lines(text: str) -> list[str]:
-    """Lines at CRLF or LF; a final line break does not start another line."""
-    lines = _LINE_BREAK.split(text)
-    if lines and lines[-1] == "" and (text.endswith("\n")):
-        lines.pop()
-    return lines
 
+def member_lines(open_member, charset: str) -> Iterator[str]:
+    """Lines at CRLF or LF, one at a time; a final line break does not start another line."""
+    with io.TextIOWrapper(open_member(), _charset_of(open_member, charset), newline="\n") as text:
+        for line in text:
+            yield line.removesuffix("\n").removesuffix("\r") if line.endswith("\n") else line
 
-def decode_text(raw: bytes, charset: str) -> str:
-    if charset == "auto":
-        try:
-            return raw.decode("utf-8")
-        except UnicodeDecodeError:
-            return raw.decode("iso-8859-1")
-    return raw.decode(charset)
 
+def _records(source_file: str, path: str, content: bytes, pick, charset: str, names_only: bool) -> Iterator[tuple]:
+    """The header and line records of one file, then its status record.
 
-def _decode_one(source_file: str, path: str, content: bytes, pick, charset: str) -> list[tuple]:
-    """All records of one archive; raises nothing, failures become a status record."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = [info.filename for info in archive.infolist()]
-    except Exception:
-        return [(source_file, path, None, STATUS_NOT_ZIP, 0, None)]
-    member = next((name for name in entries if pick(name)), None)
-    if member is None:
-        return [(source_file, path, None, STATUS_NO_MEMBER, 0, None)]
+    A member that fails midway ends with another status than ``ok``; readers drop its records.
+    """
+    def status(value: str, member: str | None = None) -> tuple:
+        return source_file, path, member, RECORD_STATUS, value, 0, None
+
+    member, open_member = file_name_of(path), lambda: io.BytesIO(content)
+    if not (pick is is_registry_member and is_registry_member(path)):
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            member = next((info.filename for info in archive.infolist() if pick(info.filename)), None)
+        except (zipfile.BadZipFile, ValueError, NotImplementedError, OSError):
+            yield status(STATUS_NOT_ZIP)
+            return
+        if member is None:
+            yield status(STATUS_NO_MEMBER)
+            return
+        open_member = lambda: archive.open(member)
     try:
-        text = decode_text(archive.read(member), charset)
-        records = [(source_file, path, member, STATUS_OK, n, split_fields(line))
-                   for n, line in enumerate(split_lines(text), start=1)]
-    except Exception:
-        return [(source_file, path, member, STATUS_NOT_ZIP, 0, None)]
-    return [(source_file, path, member, STATUS_OK, 0, None)] + records
+        if not names_only:
+            for number, line in enumerate(member_lines(open_member, charset), start=1):
+                yield source_file, path, member, RECORD_HEADER if number == 1 else RECORD_LINE, None, number, split_fields(line)
+        yield status(STATUS_OK, member)
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError, UnicodeDecodeError):
+        yield status(STATUS_NOT_ZIP, member)
+
 
+def file_name_of(path: str) -> str:
+    return path.rpartition("/")[2]
 
-def _decoder(pick, charset: str):
-    columns = ["source_file", "path", "member", "status", "line_no", "fields"]
+
+def _decoder(pick, charset: str, names_only: bool):
+    columns = ["source_file", "path", "member", "record", "status", "line_no", "fields"]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for source_file, path, content in zip(batch["source_file"], batch["path"],
-                                                  batch["content"]):
-                records = _decode_one(source_file, path, bytes(content), pick, charset)
-                for start in range(0, len(records), BATCH_ROWS):
-                    yield pd.DataFrame(records[start:start + BATCH_ROWS], columns=columns)
+            for source_file, path, content in zip(batch["source_file"], batch["path"], batch["content"]):
+                records = _records(source_file, path, bytes(content), pick, charset, names_only)
+                for part in itertools.batched(records, BATCH_ROWS):
+                    yield pd.DataFrame(part, columns=columns)
     return decode
 
 
-def decode_archives(archives: DataFrame, member: str = "ledger", charset: str = "iso-8859-1") -> DataFrame:
-    """Decode each archive's chosen member into status, header and line records.
+def decode_archives(archives: DataFrame, member: str = "ledger", charset: str = "iso-8859-1",
+                    names_only: bool = False) -> DataFrame:
+    """Decode each archive's chosen member into header, line and status records.
 
     ``archives`` needs ``source_file, path, content``.  ``member`` picks the
     ledger rule (first ``.csv``/``.txt`` entry outside folders and
-    ``__MACOSX``) or the registry rule (first entry ending in ``.csv``).
-    One archive per row keeps Arrow batches bounded by the largest archive.
+    ``__MACOSX``) or the registry rule (first entry ending in ``.csv``; a path
+    that itself ends so is read as a plain file).  Lines are read one at a time
+    and leave in batches, so a task holds one archive's bytes and one batch.
+    ``names_only`` gives the status records without reading the members.
     """
     pick = is_ledger_member if member == "ledger" else is_registry_member
-    one_per_batch = archives.select("source_file", "path", "content") \
-        .repartition(F.col("path"))
-    return one_per_batch.mapInPandas(_decoder(pick, charset), DECODED_SCHEMA)
+    return archives.select("source_file", "path", "content").repartition(F.col("path")) \
+        .mapInPandas(_decoder(pick, charset, names_only), DECODED_SCHEMA)
+
+
+def stage_decoded(decoded: DataFrame, target: str) -> DataFrame:
+    """Write decoded records once, a folder per kind of record, and read them back.
+
+    Readers of the few header and status records then open only those files, and Spark knows
+    how small they are.
+    """
+    decoded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("record").parquet(target)
+    return decoded.sparkSession.read.schema(decoded.schema).parquet(target)
+
+
+def _complete(decoded: DataFrame, record: str) -> DataFrame:
+    read = decoded.filter((F.col("record") == RECORD_STATUS) & (F.col("status") == STATUS_OK)).select("path")
+    return decoded.filter(F.col("record") == record).join(read, "path", "left_semi")
 
 
 def archive_status(decoded: DataFrame) -> DataFrame:
     """``source_file, path, member, status`` per archive."""
-    return decoded.filter(F.col("line_no") == 0).select("source_file", "path", "member", "status")
+    return decoded.filter(F.col("record") == RECORD_STATUS).select("source_file", "path", "member", "status")
 
 
 def archive_headers(decoded: DataFrame) -> DataFrame:
-    """``source_file, member, names``: line 1 of each decoded member."""
-    return decoded.filter(F.col("line_no") == 1) \
-        .select("source_file", "member", F.col("fields").alias("names"))
+    """``source_file, member, names``: line 1 of each completely read member."""
+    return _complete(decoded, RECORD_HEADER).select("source_file", "member", F.col("fields").alias("names"))
 
 
 def archive_lines(decoded: DataFrame) -> DataFrame:
-    """``source_file, line_no, fields`` for every line after the header."""
-    return decoded.filter(F.col("line_no") >= 2).select("source_file", "line_no", "fields")
+    """``source_file, line_no, fields`` of every line after the header of completely read members."""
+    return _complete(decoded, RECORD_LINE).select("source_file", "line_no", "fields")

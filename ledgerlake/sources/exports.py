@@ -34,15 +34,11 @@ def write_csv(df: DataFrame, path: str, header: Sequence[str]) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV export with a fixed schema; nothing is inferred."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST") \
+    # a null value that cannot occur keeps quoted empty text apart from nothing
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST", nullValue="\u0001") \
         .csv(path)
 
 
-def json_records(df: DataFrame, key: str = "json") -> DataFrame:
-    """One JSON object per row, keyed by column name, nulls written out."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias(key))
-
-
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of JSON-lines files, nulls written out."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -22,7 +22,7 @@ from ledgerlake.plans import inputs
 from ledgerlake.plans.serving import LOOKUP_ROUTE
 from ledgerlake.plans.warehouse import CONSOLIDATED_SCHEMA
 from ledgerlake.session import dataset_folder
-from ledgerlake.sources.archives import decode_archives, landed_ledger_archives
+from ledgerlake.sources.archives import decode_archives, landed_ledger_archives, stage_decoded
 from ledgerlake.sources.tables import (API_REQUESTS, FILING_HEADERS, FILING_ROWS, LEDGER_ARCHIVES,
                                        read_parquet_or_empty, read_table, table_path)
 
@@ -88,8 +88,7 @@ def stream_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         staged_path = f"{base}/stage/batch_id={batch_id}"
-        decode_archives(batch).write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
+        staged = stage_decoded(decode_archives(batch), staged_path)
         lines = archive_jobs.consolidated_from_stage(staged)
         lines.write.mode("overwrite").parquet(f"{base}/lines/batch_id={batch_id}")
         archive_jobs.ingest_report(batch.select("source_file"), staged, lines) \

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.amounts import null_if_missing, parse_brl_amount
 from ledgerlake.functions.formatting import brl_money, short_label
 from ledgerlake.functions.keys import repair_key
-from ledgerlake.functions.search import page_param_valid
+from ledgerlake.functions.search import page_param_valid, page_param_value
 from ledgerlake.functions.taxid import check_weights, tax_id_digits, tax_id_valid
 
 
@@ -35,6 +35,16 @@ def test_key_repair(spark):
                    None, None, None, None, None, None]
 
 
+def test_key_repair_keeps_every_digit(spark):
+    got = column(spark, ["1e30", "412345.99999999999", "123456789012345678901234567890.5", "12.345e1", "1234e-2", "5e-9", "-0.4", ".5", "0e9", "1e999999999999"], repair_key)
+    assert got == ["1" + "0" * 30, "412345", "123456789012345678901234567890", "123", "12", "0", "0", "0", "0", None]
+
+
+def test_huge_page_numbers_stay_numbers(spark):
+    got = column(spark, ["+007", "9" * 30, None, "x"], lambda v: page_param_value(v, 10), "string")
+    assert got == [7, 10**18, 10, None]
+
+
 def test_key_repair_is_idempotent(spark):
     once = column(spark, ["0412345", "412345.7", " 412345 "], repair_key)
     assert column(spark, once, repair_key) == once
