@@ -70,7 +70,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes, in the order of the mix."""
     docs = mixed(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copy: total + copy["taken"])
-    return docs.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.get("copies.finish", F.lit(0)).alias("finish")).orderBy(F.col("finish").asc_nulls_last())
+    return docs.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.get("copies.finish", F.lit(0)).alias("finish")).orderBy(F.col("finish").asc_nulls_last(), "doc_id")
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
