@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm.benchmark_leaks import benchmark_leaks
-from ledgerlake.llm.language import id_bucket, train as train_languages, with_language
+from ledgerlake.llm.language import id_bucket, train, with_language
 from ledgerlake.llm.line_quality import line_quality
 from ledgerlake.llm.mixing import mixed
 from ledgerlake.llm.repeats import without_repeats
@@ -13,7 +13,6 @@ from ledgerlake.llm.sharding import sharded
 from ledgerlake.llm.similar import similar_groups
 from ledgerlake.llm.surrogates import with_surrogates
 from ledgerlake.llm.token_counts import token_counts
-from ledgerlake.llm.url_filter import judged, labelled_urls, train as train_urls
 from ledgerlake.sources.tables import read_table
 
 
@@ -37,7 +36,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of each document; a fifth of the ids is held out of the training."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = id_bucket(F.col("doc_id")) == 0
-    model = train_languages(docs.where(~held_out))
+    model = train(docs.where(~held_out))
     return with_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -55,12 +54,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_quality(read_table(spark, tables_dir, "documents"))
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's address is allowed, by the rules or else by the regression."""
-    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    return judged(pages, train_urls(labelled_urls(spark))).select("page_id", "host", "path", "rule", "verdict", "block_score")
-
-
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of tokens of each document."""
     return token_counts(read_table(spark, tables_dir, "documents"))

@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # (verdict, host and path); a rule holds for its host and all subdomains.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -20,14 +20,6 @@ GRAMS = (3, 4)
 FEATURES = 1 << 14
 BLOCK_ABOVE = 0.7
 
-# Words in the host names of unwanted and of ordinary sites, for the labelled table.
-UNWANTED = ("ads", "adult", "banner-ads", "betting", "casino", "cheap-loans", "cheap-pills", "click-track", "escort", "fake-watches", "free-prize",
-            "jackpot", "lottery-win", "miracle-cure", "online-pharmacy", "poker", "popunder", "quick-cash", "replica-bags", "slots", "tracker", "viagra", "win-big", "xxx-video")
-ORDINARY = ("archive", "astronomy", "bakery", "biology", "city-council", "cooking", "daily-news", "football-club", "garden", "history", "hospital", "library",
-            "mathematics", "museum", "music-school", "newspaper", "orchestra", "recipes", "river-guide", "science", "theatre", "travel-notes", "university", "weather")
-HOST_FORMS = ("{}.com", "www.{}.net", "m.{}.example.org", "{}.example.com", "blog.{}.example.net")
-PATHS = ("", "/", "/en/12", "/de/7/", "/fr/348.html", "/es/5021")
-
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,14 +57,6 @@ def train(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(_with_grams(with_parts(labelled)).withColumn("label", F.col("blocked").cast("double")))
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small labelled table: each word in each form of host, with the paths in turn."""
-    rows = [(f"https://{form.format(word)}{PATHS[(k + n) % len(PATHS)]}", blocked)
-            for words, blocked in ((UNWANTED, 1), (ORDINARY, 0)) for k, word in enumerate(words) for n, form in enumerate(HOST_FORMS)]
-    table = F.array(*(F.struct(F.lit(url).alias("url"), F.lit(blocked).alias("blocked")) for url, blocked in rows))
-    return spark.range(1).select(F.inline(table))
-
-
 def judged(pages: DataFrame, model: PipelineModel, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """All rows with host, path, rule, verdict (allow or block) and block_score.
 
