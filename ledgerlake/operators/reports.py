@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerlake.functions.amounts import TOTAL_TYPE, zero_if_null
 from ledgerlake.functions.formatting import brl_money
 from ledgerlake.operators.enrich import with_defaults
-from ledgerlake.operators.star import attach_dimension
+from ledgerlake.operators.star import attach_dimension, line_order
 
 
 def _total(column: str = "amount"):
@@ -48,25 +48,36 @@ def total_by_name_state(valid_lines: DataFrame, attributes: DataFrame) -> DataFr
         .orderBy(F.col("total").desc())
 
 
-def latest_quarter_rows(fact: DataFrame, periods: DataFrame | None = None) -> DataFrame:
-    """Rows of the greatest quarter within the greatest year.
-
-    ``periods`` may be any cheaper frame with the same (year, quarter) pairs
-    as ``fact``, so the latest period is found without building ``fact`` twice.
-    """
-    latest = (fact if periods is None else periods) \
-        .agg(F.max(F.struct("year", "quarter")).alias("p")) \
-        .select(F.col("p.year").alias("year"), F.col("p.quarter").alias("quarter"))
-    return fact.join(F.broadcast(latest), ["year", "quarter"])
+def _latest_first():
+    return [F.col("year").desc(), F.col("quarter").desc()]
 
 
 def _line_rank_order():
     return [F.col("amount").desc_nulls_last(), F.col("id").asc()]
 
 
-def top_lines(fact: DataFrame, dimension: DataFrame, k: int) -> DataFrame:
-    """The ``k`` largest lines (nulls last, ties by id) with rank and operator name."""
-    top = fact.select("id", "entity_id", "amount").orderBy(*_line_rank_order()).limit(k)
+def leading_lines(enriched: DataFrame, k: int, latest_quarter: bool = False) -> DataFrame:
+    """The ``k`` largest lines before they have ids, which follow the line order."""
+    order = [F.col("amount").desc_nulls_last(), *line_order()]
+    return enriched.orderBy(*(_latest_first() if latest_quarter else []), *order).limit(k)
+
+
+def leading_lines_each_quarter(enriched: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest lines of each quarter before they have ids."""
+    here = Window.partitionBy("year", "quarter").orderBy(F.col("amount").desc_nulls_last(), *line_order())
+    return enriched.withColumn("rank", F.row_number().over(here)).filter(F.col("rank") <= k).drop("rank")
+
+
+def top_lines(fact: DataFrame, dimension: DataFrame, k: int, latest_quarter: bool = False) -> DataFrame:
+    """The ``k`` largest lines (nulls last, ties by id) with rank and operator name.
+
+    With ``latest_quarter``, only lines of the greatest quarter of the greatest year count.
+    """
+    top = fact.select("id", "entity_id", "year", "quarter", "amount") \
+        .orderBy(*(_latest_first() if latest_quarter else []), *_line_rank_order()).limit(k)
+    if latest_quarter:  # a quarter with fewer than k lines leaves room for older ones
+        period = F.struct("year", "quarter")
+        top = top.withColumn("latest", F.max(period).over(Window.partitionBy())).filter(period == F.col("latest"))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_line_rank_order())))
     return attach_dimension(ranked, dimension, "legal_name") \
         .select(F.col("rank").cast("int"), "id", "legal_name", "amount")

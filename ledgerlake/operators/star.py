@@ -35,17 +35,25 @@ def line_order():
         [F.col(c).asc_nulls_last() for c in ("legal_name", "tax_id", "modality", "state")]
 
 
-def with_sequential_ids(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+def with_sequential_ids(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES,
+                        around: DataFrame | None = None) -> DataFrame:
     """Adds ``id`` = 1..n in the order of :func:`line_order`.
 
     Rows are numbered within (source_file, line bucket) windows, and each
     bucket is offset by the row count of all earlier buckets.  The count table
     has one row per bucket, so its running sum is cheap, and the windows are
     bounded by ``bucket_lines`` rows however skewed files or operators are.
+
+    With ``around`` (a few lines as ``source_file, line_no``), only the buckets
+    that hold one of these lines are numbered and returned.
     """
-    keyed = enriched.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines)))
+    bucket = F.floor(F.col("line_no") / F.lit(bucket_lines)).alias("_bucket")
+    keyed = enriched.select("*", bucket)
     within = Window.partitionBy("source_file", "_bucket").orderBy(*line_order()[1:])
-    ranked = keyed.withColumn("_rn", F.row_number().over(within))
+    wanted = keyed
+    if around is not None:
+        wanted = keyed.join(around.select("source_file", bucket).distinct(), ["source_file", "_bucket"], "left_semi")
+    ranked = wanted.withColumn("_rn", F.row_number().over(within))
     sizes = keyed.groupBy("source_file", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("source_file", "_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -56,9 +64,10 @@ def with_sequential_ids(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_
         .drop("_bucket", "_rn", "_offset")
 
 
-def expense_fact(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+def expense_fact(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES,
+                 around: DataFrame | None = None) -> DataFrame:
     """``id, entity_id, year, quarter, amount, description`` (description is always null)."""
-    return with_sequential_ids(enriched, bucket_lines).select(
+    return with_sequential_ids(enriched, bucket_lines, around).select(
         "id", "entity_id", "year", "quarter", "amount",
         F.lit(None).cast("string").alias("description"))
 

@@ -22,6 +22,7 @@ from ledgerlake.sources.archives import (STATUS_NO_PERIOD, STATUS_NOT_ZIP, STATU
                                          landed_ledger_archives, landed_registry_archives,
                                          stage_decoded)
 from ledgerlake.sources.exports import CONSOLIDATED_HEADER, write_csv
+from ledgerlake.sources.staging import staged
 from ledgerlake.sources.tables import LEDGER_ARCHIVES, read_table
 
 log = logging.getLogger(__name__)
@@ -90,12 +91,12 @@ def scan_zipped_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consolidate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed expense lines straight from the ZIPs; writes the export and the ingest report."""
-    staged = staged_ledger_archives(spark, tables_dir)
-    lines = consolidated_from_stage(staged)
+    decoded = staged_ledger_archives(spark, tables_dir)
+    lines = staged(consolidated_from_stage(decoded), "archived-lines")
     write_csv(lines.select("entity_id", "year", "quarter", "amount"),
               dataset_folder(spark, tables_dir, "exports", "consolidated_archives"),
               CONSOLIDATED_HEADER)
-    report = ingest_report(landed(spark, tables_dir), staged, lines)
+    report = ingest_report(landed(spark, tables_dir), decoded, lines)
     report.write.mode("overwrite").parquet(dataset_folder(spark, tables_dir, "tables", "archive_ingest_report"))
     return lines
 

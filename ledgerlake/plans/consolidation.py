@@ -16,6 +16,7 @@ from ledgerlake.operators.consolidate import CONSOLIDATED_COLUMNS, is_blank_line
 from ledgerlake.plans import inputs
 from ledgerlake.session import dataset_folder
 from ledgerlake.sources.exports import CONSOLIDATED_HEADER, write_csv
+from ledgerlake.sources.staging import staged
 from ledgerlake.sources.tables import FILING_HEADERS, FILING_ROWS, LEDGER_ARCHIVES, read_table
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ def warn_files_without_amount(resolved: DataFrame) -> list[str]:
 def consolidate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed expense lines of every filing; writes the consolidated CSV export."""
     warn_files_without_amount(inputs.resolved_headers(spark, tables_dir))
-    lines = inputs.consolidated(spark, tables_dir)
+    lines = staged(inputs.consolidated(spark, tables_dir), "consolidated")
     target = dataset_folder(spark, tables_dir, "exports", "consolidated")
     write_csv(lines.select("entity_id", "year", "quarter", "amount"), target, CONSOLIDATED_HEADER)
     return lines

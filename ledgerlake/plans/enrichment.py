@@ -13,6 +13,7 @@ from ledgerlake.plans import inputs
 from ledgerlake.session import dataset_folder
 from ledgerlake.sources.exports import (AGGREGATE_HEADER, ENRICHED_EXPORT_SCHEMA, ENRICHED_HEADER,
                                         read_csv, write_csv)
+from ledgerlake.sources.staging import staged
 from ledgerlake.sources.tables import OPERATOR_REGISTRY, read_table
 
 ENRICHED_EXPORT_COLUMNS = ("entity_id", "year", "quarter", "amount", "tax_id", "legal_name",
@@ -23,11 +24,14 @@ def enriched_export_path(spark: SparkSession, tables_dir: str) -> str:
     return dataset_folder(spark, tables_dir, "exports", "enriched")
 
 
+def export_enriched(rows: DataFrame, path: str) -> None:
+    write_csv(rows.select(*ENRICHED_EXPORT_COLUMNS), path, ENRICHED_HEADER)
+
+
 def enrich_expense_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every expense line with registry attributes; writes the enriched CSV export."""
-    rows = inputs.enriched(spark, tables_dir)
-    write_csv(rows.select(*ENRICHED_EXPORT_COLUMNS), enriched_export_path(spark, tables_dir),
-              ENRICHED_HEADER)
+    rows = staged(inputs.enriched(spark, tables_dir), "enriched")
+    export_enriched(rows, enriched_export_path(spark, tables_dir))
     return rows
 
 
@@ -41,6 +45,7 @@ def total_by_name_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: total expenses per (legal name, state), largest first; writes the aggregate CSV."""
     totals = reports.total_by_name_state(inputs.valid_lines(spark, tables_dir),
                                          inputs.registry(spark, tables_dir))
+    totals = staged(totals, "totals").orderBy(F.col("total").desc())
     write_csv(totals, dataset_folder(spark, tables_dir, "exports", "aggregate"), AGGREGATE_HEADER)
     return totals
 
@@ -56,8 +61,9 @@ def format_state_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reload_enriched_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enriched export, then read it back with fixed types (tax ids stay text)."""
-    enrich_expense_lines(spark, tables_dir)
-    back = read_csv(spark, enriched_export_path(spark, tables_dir), ENRICHED_EXPORT_SCHEMA)
+    path = enriched_export_path(spark, tables_dir)
+    export_enriched(inputs.enriched(spark, tables_dir), path)
+    back = read_csv(spark, path, ENRICHED_EXPORT_SCHEMA)
     return back.toDF(*ENRICHED_EXPORT_COLUMNS)
 
 
@@ -113,7 +119,7 @@ def unmatched_operator_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key with expense lines but no registry row: line count and money."""
     lines = inputs.valid_lines(spark, tables_dir)
     known = inputs.registry(spark, tables_dir).select("entity_id")
-    unmatched = lines.join(known, "entity_id", "left_anti")
-    return unmatched.groupBy("entity_id").agg(
+    per_key = lines.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("amount").cast("decimal(25,2)").alias("total"))
+    return per_key.join(known, "entity_id", "left_anti")

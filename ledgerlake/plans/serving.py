@@ -13,9 +13,11 @@ from ledgerlake.functions.search import page_param_valid, page_param_value
 from ledgerlake.operators import reports
 from ledgerlake.operators.search import (clean_ident, lookup_index, page_meta,
                                          paginate_entities, search_entities, term_matches)
+from ledgerlake.operators.star import expense_fact
 from ledgerlake.plans import inputs
 from ledgerlake.session import dataset_folder
 from ledgerlake.sources.exports import write_json_lines
+from ledgerlake.sources.staging import staged
 from ledgerlake.sources.tables import API_REQUESTS, read_table
 
 LIST_ROUTE = "/api/operadoras"
@@ -47,19 +49,22 @@ def shared_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_lines_overall(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return reports.top_lines(inputs.fact(spark, tables_dir), inputs.names(spark, tables_dir), k)
+    """The largest lines of all; only the parts of filings that hold them are numbered."""
+    lines = inputs.enriched(spark, tables_dir)
+    fact = expense_fact(lines, around=reports.leading_lines(lines, k))
+    return reports.top_lines(fact, inputs.names(spark, tables_dir), k)
 
 
 def top_lines_latest_quarter(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    # Every repaired line yields fact rows, so the lines carry the fact's periods.
-    fact = reports.latest_quarter_rows(inputs.fact(spark, tables_dir),
-                                       inputs.valid_lines(spark, tables_dir))
-    return reports.top_lines(fact, inputs.names(spark, tables_dir), k)
+    lines = inputs.enriched(spark, tables_dir)
+    fact = expense_fact(lines, around=reports.leading_lines(lines, k, latest_quarter=True))
+    return reports.top_lines(fact, inputs.names(spark, tables_dir), k, latest_quarter=True)
 
 
 def top_lines_each_quarter(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return reports.top_lines_each_quarter(inputs.fact(spark, tables_dir),
-                                          inputs.names(spark, tables_dir), k)
+    lines = inputs.enriched(spark, tables_dir)
+    fact = expense_fact(lines, around=reports.leading_lines_each_quarter(lines, k))
+    return reports.top_lines_each_quarter(fact, inputs.names(spark, tables_dir), k)
 
 
 def top_operators_by_mean(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -121,7 +126,7 @@ API_FIELDS = (("entity_id", "registro_ans"), ("tax_id", "cnpj"), ("legal_name",
 
 def export_operators_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension as JSON objects with the serving API's field names; writes JSON lines."""
-    dim = inputs.dimension(spark, tables_dir)
+    dim = staged(inputs.dimension(spark, tables_dir), "operators")
     api = [F.col(ours).alias(theirs) for ours, theirs in API_FIELDS]
     write_json_lines(dim.select(*api), dataset_folder(spark, tables_dir, "exports", "operators_json"))
     return dim.select("entity_id",

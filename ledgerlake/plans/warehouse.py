@@ -27,8 +27,9 @@ from ledgerlake.plans import archives as archive_jobs
 from ledgerlake.plans import inputs
 from ledgerlake.plans.enrichment import ENRICHED_EXPORT_COLUMNS
 from ledgerlake.session import dataset_folder
-from ledgerlake.sources.archives import decode_archives, stage_decoded
+from ledgerlake.sources.archives import archive_status, decode_archives, stage_decoded
 from ledgerlake.sources.exports import AGGREGATE_HEADER, ENRICHED_HEADER, write_csv
+from ledgerlake.sources.staging import staged
 from ledgerlake.sources.tables import read_parquet_or_empty
 
 ENTITIES = "entities"
@@ -153,35 +154,32 @@ def refresh_warehouse_end_to_end(spark: SparkSession, tables_dir: str) -> DataFr
     enriched = enrich(lines, registry)
     write_csv(enriched.select(*ENRICHED_EXPORT_COLUMNS),
               dataset_folder(spark, tables_dir, "exports", "enriched_archives"), ENRICHED_HEADER)
-    totals = reports.total_by_name_state(with_repaired_keys(lines), registry)
+    totals = staged(reports.total_by_name_state(with_repaired_keys(lines), registry), "totals") \
+        .orderBy(F.col("total").desc())
     write_csv(totals, dataset_folder(spark, tables_dir, "exports", "aggregate_archives"),
               AGGREGATE_HEADER)
     load_star_from(spark, tables_dir, lines, registry)
     return totals
 
 
-def ingest_new_archives(spark: SparkSession, archives: DataFrame, state_dir: str,
-                        log_path: str | None = None) -> DataFrame:
-    """Consolidate archives not in the processed log, then log them.
+def ingest_new_archives(spark: SparkSession, archives: DataFrame, state_dir: str) -> DataFrame:
+    """Consolidate the archives that the table does not have yet; returns all its lines.
 
-    Lines are written into one partition per archive with dynamic partition
-    overwrite, and the log is appended only after that write commits.  A run
-    stopped between the two reprocesses the archive next time and replaces its
-    partition, so no archive is ever counted twice or lost.
+    Each archive is one partition, which holds its lines and one log row with ``processed_at``.
+    Both arrive by the same rename, so an archive is either there and logged or neither.  A
+    partition without a log row is processed again and replaced, so none is counted twice or lost.
     """
     table = f"{state_dir}/consolidated"
-    log_path = log_path or f"{state_dir}/processed_log"
-    processed = read_parquet_or_empty(spark, log_path, "source_file string, processed_at timestamp")
-    todo = archives.join(processed.select("source_file"), "source_file", "left_anti")
-    names = todo.select("source_file").checkpoint()  # the log is appended to below
-    if not names.isEmpty():
-        staged = stage_decoded(decode_archives(todo), f"{state_dir}/stage")
-        lines = archive_jobs.consolidated_from_stage(staged)
-        lines.select(*CONSOLIDATED_COLUMNS).write.mode("overwrite") \
+    schema = f"{CONSOLIDATED_SCHEMA}, processed_at timestamp"
+    done = read_parquet_or_empty(spark, table, schema).filter(F.col("processed_at").isNotNull()).select("source_file")
+    todo = archives.join(done, "source_file", "left_anti")
+    if not todo.isEmpty():
+        decoded = stage_decoded(decode_archives(todo), f"{state_dir}/stage")
+        log = archive_status(decoded).select("source_file", F.current_timestamp().alias("processed_at"))
+        archive_jobs.consolidated_from_stage(decoded).select(*CONSOLIDATED_COLUMNS) \
+            .unionByName(log, allowMissingColumns=True).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table)
-        names.select("source_file", F.current_timestamp().alias("processed_at")) \
-            .write.mode("append").parquet(log_path)
-    return read_parquet_or_empty(spark, table, CONSOLIDATED_SCHEMA).select(*CONSOLIDATED_COLUMNS)
+    return read_parquet_or_empty(spark, table, schema).filter(F.col("processed_at").isNull()).select(*CONSOLIDATED_COLUMNS)
 
 
 def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

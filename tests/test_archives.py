@@ -141,15 +141,20 @@ def test_registry_archives_in_both_charsets(spark, archives, monkeypatch):
     assert {r.state for r in rows if r.entity_id == "1003"} == {None}
 
 
-def test_incremental_ingest_survives_a_lost_log(spark, archives, lines, workdir):
+def test_incremental_ingest_survives_stops(spark, archives, lines, workdir, monkeypatch):
     landed = landed_ledger_archives(archives)
     first = landed.filter(F.col("source_file") == "2024_4T_4T2024.zip")
     ingest_new_archives(spark, first, workdir)
     assert ingest_new_archives(spark, first, workdir).count() == 2
+    with monkeypatch.context() as stopped:  # a run that ends after decoding and before its commit
+        stopped.setattr(archive_jobs, "consolidated_from_stage", lambda _: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest_new_archives(spark, landed, workdir)
     full = ingest_new_archives(spark, landed, workdir)
     expected = sorted(tuple(r) for r in lines.collect())
     assert sorted(tuple(r) for r in full.collect()) == expected
-    # A run stopped after writing lines but before logging them: replaying with
-    # an empty log rewrites the same partitions instead of adding rows.
-    replay = ingest_new_archives(spark, landed, workdir, log_path=f"{workdir}/lost_log")
+    # Lines without their log rows: a replay rewrites the same partitions instead of adding rows.
+    lost = f"{workdir}/lost_log"
+    full.write.partitionBy("source_file").parquet(f"{lost}/consolidated")
+    replay = ingest_new_archives(spark, landed, lost)
     assert sorted(tuple(r) for r in replay.collect()) == expected

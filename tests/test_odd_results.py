@@ -37,6 +37,17 @@ def test_huge_limits_are_answered(spark, tables):
     assert {(r.request_id, r.position, r.entity_id) for r in found} == {(1, 1, "1001"), (1, 2, "1002"), (2, 2, "1002")}
 
 
+def test_late_pages_are_answered_like_first_ones(spark, workdir):
+    keys = [str(k) for k in range(1000, 1600)]
+    spark.createDataFrame([("2024_1T_x.zip", "x.csv", ["REG_ANS", "DESCRICAO", "VALOR"])], "source_file string, member string, names array<string>").write.parquet(f"{workdir}/filing_headers.parquet")
+    spark.createDataFrame([("2024_1T_x.zip", n, [key, "EVENTOS", "1,00"]) for n, key in enumerate(keys, 2)], "source_file string, line_no long, fields array<string>").write.parquet(f"{workdir}/filing_rows.parquet")
+    spark.createDataFrame([("1", None, "", "", "", "", "", "")], "registro_operadora string, cnpj string, razao_social string, nome_fantasia string, modalidade string, cidade string, uf string, data_registro_ans string").write.parquet(f"{workdir}/operator_registry.parquet")
+    spark.createDataFrame([(page, "/api/operadoras", ("", str(page), "1", None)) for page in (1, 500, 600, 601)],
+                          "request_id long, route string, args struct<term:string,page:string,page_limit:string,ident:string>").write.parquet(f"{workdir}/api_requests.parquet")
+    found = serving.answer_search_requests(spark, workdir).collect()
+    assert {(r.request_id, r.position, r.entity_id) for r in found} == {(page, page, keys[page - 1]) for page in (1, 500, 600)} and len(found) == 3
+
+
 def test_history_pages_hold_every_line_once(spark, tables):
     pages = [serving.operator_history_page(spark, tables, "1001", page, 1).collect() for page in (1, 2)]
     assert [(r.position, r.quarter_label, r.amount_brl) for r in pages[0]] == [(1, "1º", "R$ 5,00")] and pages[1] == []
