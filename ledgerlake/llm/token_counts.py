@@ -16,6 +16,7 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 REMEMBERED_PIECES = 500_000
+REMEMBERED_LENGTH = 64  # longer pieces are counted each time, which bounds the memory
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -41,9 +42,11 @@ class MergeCounter(dict):
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
 
     def __missing__(self, piece: str) -> int:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        self[piece] = count = self._merged(piece)
+        count = self._merged(piece)
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = count
         return count
 
     def _merged(self, piece: str) -> int:
