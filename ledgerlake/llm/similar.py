@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.wordhash import WordBlock, mix, window_hashes, word_blocks
@@ -40,6 +40,7 @@ BAND_GROWTH = 1.5
 TILE_LOAD = 3
 BITS_PER_SHINGLE = 16
 TASKS_PER_GROUP = 8
+PART_SETS = 4096  # sets of one group that a task holds at once
 _BANDS = np.unique((SMALL * BAND_GROWTH ** np.arange(40)).astype(np.int64))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -160,13 +161,17 @@ COMPARED_AT_ONCE = 256
 
 
 def _pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a key's sets that lie in different components and pass the bitmap bound."""
+    """Pairs of a key's sets that lie in different components and pass the bitmap bound.
+
+    Where a key's rows come from two parts of a group, only pairs across the parts are looked at.
+    """
     seen: set[tuple[int, int]] = set()
     for group in _groups(batches):
-        sets, component, sizes = (group.column(c).to_numpy() for c in ("set_id", "component", "n"))
+        sets, component, part, sizes = (group.column(c).to_numpy() for c in ("set_id", "component", "part", "n"))
         bits = _folded([np.frombuffer(x, np.uint64) for x in group.column("bits").to_pylist()])
         order = np.argsort(sizes, kind="stable")
-        sets, component, sizes, bits = sets[order], component[order], sizes[order], bits[order]
+        sets, component, part, sizes, bits = sets[order], component[order], part[order], sizes[order], bits[order]
+        one_part = part.min() == part.max()
         coarse = bits if bits.shape[1] < 8 else np.bitwise_xor.reduce(bits.reshape(len(bits), 8, -1), axis=1)
         found = []
         for start in range(0, len(sets), COMPARED_AT_ONCE):  # a tile of the pair matrix at a time
@@ -174,7 +179,7 @@ def _pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             reach = int(np.searchsorted(sizes, sizes[rows][-1] * 100 // PERCENT, "right"))
             for other in range(start, reach, COMPARED_AT_ONCE):
                 columns = slice(other, min(other + COMPARED_AT_ONCE, reach))
-                a, b = np.nonzero(component[rows, None] != component[None, columns])
+                a, b = np.nonzero((component[rows, None] != component[None, columns]) & (one_part | (part[rows, None] != part[None, columns])))
                 a, b = a + start, b + other
                 a, b = a[a < b], b[a < b]
                 for level in (coarse, bits):
@@ -221,14 +226,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", text_key(F.col("text")).alias("text_key"))
     signatures = staged(docs.mapInArrow(_signatures, _SIGNATURES), "signatures")
     filled = signatures.where("n_shingles > 0")
-    one_each = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key", "keys")).alias("sample"))
-    here = Window.partitionBy("key")
-    meetings = staged(
-        one_each.select("set_id", "sample.doc_id", "sample.text_key", F.explode("sample.keys").alias("key"))
-        .withColumns({"met": F.min("set_id").over(here), "members": F.count("*").over(here)})
-        .where("members > 1"), "meetings")
-
-    wanted = meetings.select("doc_id", "text_key").distinct()
+    one_each = staged(filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key", "keys")).alias("sample")).select("set_id", "sample.*"), "one-each")
+    # small sides of joins are tables of their own: only then can Spark split the other side's hot keys
+    offers = one_each.select("set_id", F.explode("keys").alias("key"))
+    met = staged(offers.groupBy("key").agg(F.min("set_id").alias("met"), F.count("*").alias("members")).where("members > 1"), "met")
+    meetings = staged(offers.join(met, "key"), "meetings")
+
+    wanted = one_each.join(meetings.select("set_id").distinct(), "set_id", "left_semi").select("doc_id", "text_key")
     texts = docs.join(wanted, docs.text_key.eqNullSafe(wanted.text_key) & docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi")
     sets = staged(texts.select("text").mapInArrow(_sets, _SETS).dropDuplicates(["set_id"]), "sets")
 
@@ -241,15 +245,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # where only two sets met, the pair has been tried
     placed = (meetings.where("members > 2").select("key", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    split = staged(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.ceil(F.count("*") / PART_SETS).alias("parts")).where("low != high"), "split")
+    # a large group is cut into parts, and every two parts meet in a cell of their own
+    cells = (placed.select("key", "set_id", "component").join(split.drop("high"), "key")
+             .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")))
     # two sets may meet at many keys; the keys of a group share few tasks, which report a pair once
-    rest = (placed.join(split.select("key", "low"), "key").join(sets.select("set_id", "n", "bits"), "set_id")
-            .repartition("low", F.pmod("key", F.lit(TASKS_PER_GROUP))).sortWithinPartitions("key").drop("low").mapInArrow(_pairs_across, "a long, b long").distinct())
+    rest = (cells.join(sets.select("set_id", "n", "bits"), "set_id")
+            .repartition("low", F.pmod("key", F.lit(TASKS_PER_GROUP)), "cell")
+            .select(F.xxhash64("key", "cell").alias("key"), "set_id", "component", "part", "n", "bits")
+            .sortWithinPartitions("key").mapInArrow(_pairs_across, "a long, b long").distinct())
     grouped = staged(connected_components(links.union(_links(rest, sets))), "components")
 
     labelled = (signatures.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
-    least = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
+    least = staged(labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least")), "least")
     return labelled.join(least, "component", "left").select(
         "doc_id", "text_key", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))

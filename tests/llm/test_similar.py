@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from corpora import odd_rows, prose, table
 from ledgerlake.llm import similar
@@ -34,7 +35,9 @@ def edited(text, changes, seed):
     return " ".join(words)
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("part_sets", [similar.PART_SETS, 2])
+def test_groups_match_brute_force(spark, monkeypatch, part_sets):
+    monkeypatch.setattr(similar, "PART_SETS", part_sets)
     rows = odd_rows()
     for base in range(12):  # copies around the threshold, of short and long texts
         text = prose(100 + base, 12 * 2 ** (base % 7), 3000)
