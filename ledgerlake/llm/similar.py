@@ -240,7 +240,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     tried = (meetings.where("met != set_id").select(F.col("met").alias("a"), F.col("set_id").alias("b")).distinct()
              .join(bits["a"], "a").join(bits["b"], "b").mapInArrow(_pairs_that_may_link, "a long, b long"))
     links = staged(_links(tried, sets), "links")
-    grouped = connected_components(links)
+    grouped = staged(connected_components(links), "first-components")
 
     # where only two sets met, the pair has been tried
     placed = (meetings.where("members > 2").select("key", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -257,7 +257,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .repartition("low", F.pmod("key", F.lit(TASKS_PER_GROUP)), "cell")
             .select(F.xxhash64("key", "cell").alias("key"), "set_id", "component", "part", "n", "bits")
             .sortWithinPartitions("key").mapInArrow(_pairs_across, "a long, b long").distinct())
-    grouped = staged(connected_components(links.union(_links(rest, sets))), "components")
+    grouped = staged(connected_components(grouped.toDF("a", "b").union(_links(rest, sets))), "components")
 
     labelled = (signatures.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
