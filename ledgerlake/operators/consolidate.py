@@ -43,6 +43,7 @@ def tokenised_lines(rows: DataFrame, resolved_headers: DataFrame) -> DataFrame:
         "has_description",
         F.col("amount_pos").isNotNull().alias("has_amount"),
         field("key_pos").alias("entity_id"),
+        field("account_pos").alias("account"),
         field("description_pos").alias("description"),
         field("amount_pos").alias("amount_text"),
     )

@@ -26,7 +26,8 @@ raw_lines AS (
     SELECT r.source_file, r.line_no::BIGINT AS line_no, h.year, h.quarter,
            h.description_pos IS NOT NULL AS has_description,
            h.amount_pos IS NOT NULL AS has_amount,
-           r.fields[h.key_pos] AS k, r.fields[h.description_pos] AS d, r.fields[h.amount_pos] AS a
+           r.fields[h.key_pos] AS k, r.fields[h.description_pos] AS d, r.fields[h.amount_pos] AS a,
+           r.fields[h.account_pos] AS c
     FROM filing_rows r JOIN resolved h USING (source_file)
     WHERE h.year IS NOT NULL AND h.quarter IS NOT NULL
       AND NOT (len(r.fields) = 1 AND r.fields[1] = '')
@@ -40,7 +41,8 @@ lines AS (
     SELECT source_file, line_no, year, quarter, has_description, has_amount,
            CASE WHEN k IN (SELECT token FROM missing_tokens) THEN NULL ELSE k END AS entity_id,
            CASE WHEN d IN (SELECT token FROM missing_tokens) THEN NULL ELSE d END AS description,
-           CASE WHEN a IN (SELECT token FROM missing_tokens) THEN NULL ELSE a END AS amount_text
+           CASE WHEN a IN (SELECT token FROM missing_tokens) THEN NULL ELSE a END AS amount_text,
+           CASE WHEN c IN (SELECT token FROM missing_tokens) THEN NULL ELSE c END AS account
     FROM raw_lines
 ),
 expense_lines AS (
@@ -58,7 +60,7 @@ keyed AS (
     SELECT *,
            CASE WHEN regexp_full_match(trim(entity_id), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN CAST(trunc(TRY_CAST(trim(entity_id) AS DECIMAL(38, 10))) AS DECIMAL(38, 0))::VARCHAR END AS repaired
-    FROM consolidated
+    FROM expense_lines
 ),
 valid_lines AS (
     SELECT source_file, line_no, repaired AS entity_id, year, quarter, amount
