@@ -154,11 +154,14 @@ def scan_registry_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("source_file", "line_no", *[value(t) for t in REGISTRY_TARGETS])
 
 
-def enrich_with_archived_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrichment with the registry rows read from the zipped registry files."""
-    registry_rows = scan_registry_archive(spark, tables_dir)
-    attributes = registry_attributes(registry_rows.select(
+def archived_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zipped registry files' rows with repaired keys, ready to join."""
+    return registry_attributes(scan_registry_archive(spark, tables_dir).select(
         F.col("entity_id").alias("registro_operadora"), F.col("tax_id").alias("cnpj"),
         F.col("legal_name").alias("razao_social"), F.col("modality").alias("modalidade"),
         F.col("state").alias("uf")))
-    return enrich(inputs.consolidated(spark, tables_dir), attributes)
+
+
+def enrich_with_archived_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrichment with the registry rows read from the zipped registry files."""
+    return enrich(inputs.consolidated(spark, tables_dir), archived_registry(spark, tables_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlake.functions.amounts import TOTAL_TYPE
 from ledgerlake.operators import reports
 from ledgerlake.operators.consolidate import CONSOLIDATED_COLUMNS
-from ledgerlake.operators.enrich import enrich, with_repaired_keys
+from ledgerlake.operators.enrich import enrich, unique_registry, with_defaults, with_repaired_keys
 from ledgerlake.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, entity_dimension,
                                        expense_fact, with_sequential_ids)
 from ledgerlake.plans import archives as archive_jobs
@@ -34,6 +34,8 @@ from ledgerlake.sources.tables import read_parquet_or_empty
 
 ENTITIES = "entities"
 EXPENSES = "expenses"
+PENDING_ENTITIES = "entities_pending"
+ENTITIES_STATE = "entities_state"
 CONSOLIDATED_SCHEMA = ("source_file string, line_no bigint, entity_id string, year int, "
                        "quarter int, amount decimal(15,2)")
 
@@ -77,6 +79,7 @@ def load_star_from(spark: SparkSession, tables_dir: str, consolidated: DataFrame
     fact = expense_fact(enrich(consolidated, registry))
     dimension = entity_dimension(with_repaired_keys(consolidated), registry)
     write_expenses(fact, table_path(spark, tables_dir, EXPENSES))
+    mark_entity_update(spark, tables_dir, unfinished=False)  # an update of the old table is void
     write_entities(dimension, table_path(spark, tables_dir, ENTITIES))
     return register_star(spark, tables_dir)
 
@@ -120,6 +123,7 @@ def merge_periods(spark: SparkSession, tables_dir: str, new_lines: DataFrame,
     ``year``/``quarter`` partitions are rewritten.  Keys absent from
     ``entities`` are appended with their first new row's attributes.
     """
+    finish_entity_update(spark, tables_dir)
     expenses_path = table_path(spark, tables_dir, EXPENSES)
     entities_path = table_path(spark, tables_dir, ENTITIES)
     new_enriched = enrich(new_lines, registry)
@@ -147,6 +151,44 @@ def merge_star_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_periods(spark, tables_dir, new_lines, inputs.registry(spark, tables_dir))
 
 
+def mark_entity_update(spark: SparkSession, tables_dir: str, unfinished: bool) -> None:
+    spark.createDataFrame([(unfinished,)], "unfinished boolean").coalesce(1) \
+        .write.mode("overwrite").parquet(table_path(spark, tables_dir, ENTITIES_STATE))
+
+
+def finish_entity_update(spark: SparkSession, tables_dir: str) -> None:
+    """Put a complete pending table in the place of the stored operators, if one waits."""
+    state = read_parquet_or_empty(spark, table_path(spark, tables_dir, ENTITIES_STATE), "unfinished boolean")
+    if not state.filter("unfinished").isEmpty():
+        write_entities(spark.read.parquet(table_path(spark, tables_dir, PENDING_ENTITIES)), table_path(spark, tables_dir, ENTITIES))
+        mark_entity_update(spark, tables_dir, unfinished=False)
+
+
+def update_entities(spark: SparkSession, tables_dir: str, registry: DataFrame) -> DataFrame:
+    """Give the stored operators the attributes of a newer registry; expenses stay untouched.
+
+    Returns the operators with ``changed``.  None is added or removed.  The new table is written
+    beside the old one and marked as complete before it takes the old one's place, so a run that
+    stops in between is finished by the next.
+    """
+    finish_entity_update(spark, tables_dir)
+    stored, pending = (table_path(spark, tables_dir, n) for n in (ENTITIES, PENDING_ENTITIES))
+    attributes = DIMENSION_COLUMNS[1:]
+    latest = unique_registry(with_defaults(registry)).select("entity_id", F.struct(*attributes).alias("latest"))
+    before = F.struct(*attributes)
+    updated = spark.read.parquet(stored).join(latest, "entity_id", "left") \
+        .withColumn("latest", F.coalesce("latest", before)).withColumn("changed", ~before.eqNullSafe(F.col("latest")))
+    updated.select("entity_id", "latest.*", "changed").write.mode("overwrite").parquet(pending)
+    mark_entity_update(spark, tables_dir, unfinished=True)
+    finish_entity_update(spark, tables_dir)
+    return spark.read.parquet(pending)
+
+
+def update_operators_from_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the landed registry files to the loaded star."""
+    return update_entities(spark, tables_dir, archive_jobs.archived_registry(spark, tables_dir))
+
+
 def refresh_warehouse_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives to exports and a freshly loaded star; every step replaces its output."""
     lines = archive_jobs.consolidate_archives(spark, tables_dir)
