@@ -1,8 +1,8 @@
 """Quality rules for documents: text statistics, and lines that many documents of a host share.
 
 A line is compared by its words, in lower case and with every digit as 0. The rule counts how many
-documents of each host have a line, takes lines above the limit for boilerplate, and rejects
-documents of which too little else is left.
+documents of each host have a line, takes lines above a share of the host's documents for
+boilerplate, and rejects documents of which too little else is left.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlake.llm.wordhash import BYTE_CODES, FOLDED_CODES, WordBlock, mix, range_hashes, window_hashes, word_blocks
 from ledgerlake.sources.staging import staged
 
-LINE_DOCUMENTS = 50  # documents of one host that may share a line
+LINE_SHARE = 5  # percent of a host's documents that may share a line
+LINE_DOCUMENTS = 5  # so many may share it in any host, however small
 KEPT_SHARE = 50  # percent of a document's words that must lie in other lines
 REPEAT_WIDTH = 3
 
@@ -91,8 +92,8 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def line_quality(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row per document: doc_id, the statistics, base_failed, line_words and kept.
 
-    line_words is the number of words in lines that more than LINE_DOCUMENTS documents of the same
-    host have. base_failed holds for texts under 50 words or with over half of their words in
+    line_words is the number of words in lines that more than LINE_SHARE percent of the host's
+    documents have, and more than LINE_DOCUMENTS of them. base_failed holds for texts under 50 words or with over half of their words in
     repeated 3-word runs. A null host is a host of its own; null texts are empty and fail.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.col(host).cast("string").alias("host"),
@@ -100,9 +101,12 @@ def line_quality(docs: DataFrame, host: str = "source") -> DataFrame:
     numbers = ", ".join(f"{c} long" for c in _BASE)
     read = staged(docs.mapInArrow(_statistics, f"doc_id long, host string, row_number long, {numbers}, "
                                                "line_hash array<long>, line_words array<long>"), "line-statistics")
-    lines = read.select("row_number", F.xxhash64(F.coalesce("host", F.lit("\0"))).alias("host_key"), F.explode(F.arrays_zip("line_hash", "line_words")).alias("line"))
+    host_key = F.xxhash64(F.coalesce("host", F.lit("\0"))).alias("host_key")
+    lines = read.select("row_number", host_key, F.explode(F.arrays_zip("line_hash", "line_words")).alias("line"))
     lines = lines.select("row_number", "host_key", "line.line_hash", "line.line_words")
-    common = lines.groupBy("host_key", "line_hash").count().where(F.col("count") > LINE_DOCUMENTS).drop("count")
+    hosts = read.groupBy(host_key).agg(F.count("*").alias("documents"))
+    common = (lines.groupBy("host_key", "line_hash").count().where(F.col("count") > LINE_DOCUMENTS).join(hosts, "host_key")
+              .where(100 * F.col("count") > LINE_SHARE * F.col("documents")).select("host_key", "line_hash"))
     lost = lines.join(common, ["host_key", "line_hash"]).groupBy("row_number").agg(F.sum("line_words").alias("line_words"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (read.drop("line_hash", "line_words").join(lost, "row_number", "left").fillna(0, ["line_words"])

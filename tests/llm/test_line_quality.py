@@ -30,5 +30,14 @@ def test_shared_lines_deplete_documents_of_their_host_only(spark):
     assert found[1001].kept and found[1001].line_words == 0
 
 
+def test_the_limit_follows_the_size_of_the_host(spark):
+    line = prose(1, 60, 5000)
+    rows = [(k, line if k < 10 else f"own{k}", "en", "small") for k in range(40)]
+    rows += [(1000 + k, line if k < 60 else f"own{k}", "en", "large") for k in range(2000)]
+    found = {r.doc_id: r for r in line_quality(table(spark, rows)).collect()}
+    assert all(found[k].line_words == 60 and not found[k].kept for k in range(10))
+    assert all(found[1000 + k].line_words == 0 and found[1000 + k].kept for k in range(60))
+
+
 def test_empty_table(spark):
     assert line_quality(table(spark, [])).count() == 0
