@@ -51,7 +51,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document, and whether enough is left without shared lines."""
-    return line_quality(read_table(spark, tables_dir, "documents"))
+    return line_quality(read_table(spark, tables_dir, "documents")).drop("kept_text")
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

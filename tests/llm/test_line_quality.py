@@ -39,5 +39,13 @@ def test_the_limit_follows_the_size_of_the_host(spark):
     assert all(found[1000 + k].line_words == 0 and found[1000 + k].kept for k in range(60))
 
 
+def test_common_lines_are_removed_from_the_text(spark):
+    forms = ["Share  page 12\nown {}\n\nshare page 34\n", "own {}\nSHARE page 56", "own ü {0}\n\nshare page {0}\n", "share page 99"]
+    rows = [(k, forms[k % 4].format("x" * k), "en", "a") for k in range(28)] + [(100, None, "en", "a"), (101, "share page 10", "en", "b")]
+    found = {r.doc_id: r.kept_text for r in line_quality(table(spark, rows)).collect()}
+    left = ["own {}\n\n", "own {}", "own ü {0}\n\nshare page {0}\n", ""]
+    assert found == {k: left[k % 4].format("x" * k) for k in range(28)} | {100: None, 101: "share page 10"}
+
+
 def test_empty_table(spark):
     assert line_quality(table(spark, [])).count() == 0
