@@ -21,9 +21,19 @@ GIVEN_NAMES = {("male", "latin"): ("Adam", "Bruno", "Daniel", "Hugo", "Leon", "M
 SYLLABLES = {"latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo"), "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "ра", "се", "ти", "во")}
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 CARD = r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
+# A digit of a phone number with what may stand before it, unless an address or a card begins there.
+_DIGIT = rf"(?:[ ./()-]{{0,3}}(?!{ADDRESS}|(?<!\d)(?:\d{{4}}[ -]?){{3}}\d{{4}}(?!\d))\d)"
+_DATE = r"\d\d[./-]\d\d[./-]\d\d(?:\d\d)?(?![./-]?\d)"
+PHONE = r"(?=[+(\d])(?:" + "|".join((  # the first character rules out most places at once
+    rf"(?:\+|(?<![\p{{L}}\p{{N}}.,-])00(?=[1-9]\d{{0,2}}[ ./(-]))(?:[17]{_DIGIT}{{10}}|3[34](?: ?\(0\))?{_DIGIT}{{9}}|{_DIGIT}{{8,15}})",  # with country code
+    r"(?<![\p{L}\p{N}.,-])(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",  # North America
+    rf"(?<![\p{{L}}\p{{N}}.,/-])(?!{_DATE})(?:\(0|(?={_DIGIT})0)[1-9]{_DIGIT}{{7,10}}",  # France, Germany, Britain: 0 and the area
+    r"(?<![\p{L}\p{N}.,-])[6-9](?:\d{2}(?:[ -]\d{3}){2}|\d{2}(?:[ -]\d{2}){3}|\d[ -]\d{3}(?:[ -]\d{2}){2})",  # Spain
+    r"(?<![\p{L}\p{N}.,-])8[ -]?(?:\(\d{3}\) ?|\d{3}[ -])\d{3}[ -]?\d{2}[ -]?\d{2}",  # Russia
+    rf"(?<=(?:[Tt][eé]l|[Pp]hone|[Tt]el[eé]fono|[Tt]elefon|[Mm][oó]vil|[Mm]obil|[Тт]ел)[.:]{{0,2}} ?)(?=\d){_DIGIT}{{6,15}}",  # announced
+)) + r")(?![\p{L}\p{N}])"
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
 NAME = r"(?<![\p{L}-])(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 ENTITY = "|".join((EMAIL, PHONE, ADDRESS, CARD, SECRET, NAME))
@@ -53,10 +63,10 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     letters = "abcdefghijklmnopqrstuvwxyz"
     domain_end = F.regexp_extract(entity, r"\.[^.@]+$", 0)
     email = F.concat(_same_format(F.regexp_replace(entity, r"\.[^.@]+$", ""), seed, letters), domain_end)
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ (-])", 0)
+    country = F.regexp_extract(entity, r"^(?:(?:\+|00)[1-9]\d{0,2}(?=[ ./(-])|\(?0)", 0)  # or the 0 before an area
     phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), seed, letters))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: (_number(seed, k) % 254 + 1).cast("string")), ".")
-    found = (F.when(entity.contains("@"), email).when(entity.startswith("+"), phone).when(entity.rlike(r"^\d+(\.\d+){3}$"), address))
+    found = (F.when(entity.contains("@"), email).when(entity.rlike(r"^\d+(\.\d+){3}$"), address).when(entity.rlike(r"^(?:\+|\(?0[\d ./()-]+$)"), phone))
     for (gender, script), titles in TITLES.items():
         title = F.regexp_extract(entity, rf"^(?:{'|'.join(titles)})\.? ", 0)
         sounds = SYLLABLES[script]

@@ -32,6 +32,21 @@ def test_entities_get_one_surrogate_of_their_format(spark):
     assert clean == {(r[0], r[1]) for r in odd_rows()}
 
 
+def test_phone_numbers_of_each_language(spark):
+    # Made up for the test, as above.
+    phones = ["+33 1 42 68 53 00", "+33 (0)1 42 68 53 00", "01 42 68 53 00", "01.42.68.53.00", "0142685300", "+34 912 345 678", "912 345 678", "91 234 56 78",
+              "+49 30 12345678", "030 12345678", "0171/1234567", "(089) 123456", "+44 20 7946 0958", "020 7946 0958", "0044 20 7946 0958",
+              "(743) 555-3824", "743-555-3824", "+17435553824", "+1 (743) 555-3824", "+7 495 123-45-67", "8 (495) 123-45-67"]
+    others = ["01.02.2024 10", "2024-01-15 12", "1,234,567", "3.0123456789", "12 345", "1990-2024"]
+    rows = [(k, f"a {p}, b", "en", "a") for k, p in enumerate(phones + others)] + [(99, "+1 (743) 555-3824 192.0.2.17 4111111111111111 b", "en", "a")]
+    found = {r.doc_id: r for r in with_surrogates(table(spark, rows), "key").collect()}
+    shape = lambda s: re.sub(r"\d", "9", s)
+    for k, phone in enumerate(phones):
+        assert found[k].n_replaced == 1 and phone not in found[k].text and shape(found[k].text) == shape(rows[k][1]), (phone, found[k].text)
+    assert [found[len(phones) + k].text for k in range(len(others))] == [f"a {o}, b" for o in others]
+    assert found[99].n_replaced == 3
+
+
 def test_colliding_surrogates_are_told_apart(spark, monkeypatch):
     real = surrogates.surrogate
 
