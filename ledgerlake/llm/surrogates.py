@@ -2,11 +2,15 @@
 
 Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses, secret tokens, and names
 behind a form of address. Equal entities get equal surrogates in all documents, and different
-ones get different surrogates. Without the key, a surrogate cannot be traced back.
+ones get different surrogates. Given names and surnames count as entities of their own, and are
+replaced wherever the same document mentions them again, with or without a form of address.
+Without the key, a surrogate cannot be traced back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlake.sources.staging import staged
@@ -36,6 +40,7 @@ PHONE = r"(?=[+(\d])(?:" + "|".join((  # the first character rules out most plac
 )) + r")(?![\p{L}\p{N}])"
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
 NAME = r"(?<![\p{L}-])(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+TITLED = {g: r"^(?:" + "|".join(t for (gender, _), titles in TITLES.items() if gender == g for t in titles) + r")\.? " for g in ("male", "female")}
 ENTITY = "|".join((EMAIL, PHONE, ADDRESS, CARD, SECRET, NAME))
 
 
@@ -58,7 +63,10 @@ def _same_format(entity: Column, seed: Column, letters: str) -> Column:
 
 
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity; another attempt gives another one."""
+    """The replacement of an entity; another attempt gives another one.
+
+    A surname is an entity without its form of address, a given name one with its gender before it.
+    """
     seed = F.sha2(F.concat_ws("\0", F.lit(key), attempt.cast("string"), entity), 256)
     letters = "abcdefghijklmnopqrstuvwxyz"
     domain_end = F.regexp_extract(entity, r"\.[^.@]+$", 0)
@@ -67,22 +75,46 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), seed, letters))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: (_number(seed, k) % 254 + 1).cast("string")), ".")
     found = (F.when(entity.contains("@"), email).when(entity.rlike(r"^\d+(\.\d+){3}$"), address).when(entity.rlike(r"^(?:\+|\(?0[\d ./()-]+$)"), phone))
-    for (gender, script), titles in TITLES.items():
-        title = F.regexp_extract(entity, rf"^(?:{'|'.join(titles)})\.? ", 0)
-        sounds = SYLLABLES[script]
+    for script, sounds in SYLLABLES.items():
+        of_script = entity.rlike(rf"\p{{Is{script.capitalize()}}}$")
         syllables = F.transform(F.sequence(F.lit(0), attempt.cast("int") + 4), lambda k: _pick(sounds, _number(seed, k)))
-        given = F.when(entity.rlike(r"\p{Ll} \p{Lu}\p{Ll}+ \p{Lu}|\. \p{Lu}\p{Ll}+ \p{Lu}"), F.concat(_pick(GIVEN_NAMES[gender, script], _number(seed, -1)), F.lit(" "))).otherwise("")
-        found = found.when(title != "", F.concat(title, given, F.initcap(F.array_join(syllables, ""))))
+        found = found.when(of_script & entity.rlike(r"^\p{Lu}\p{Ll}+$"), F.initcap(F.array_join(syllables, "")))
+        for gender in TITLED:  # further attempts give double names
+            given = F.transform(F.sequence(F.lit(0), attempt.cast("int")), lambda k: _pick(GIVEN_NAMES[gender, script], _number(seed, k)))
+            found = found.when(of_script & entity.startswith(f"{gender} "), F.array_join(given, "-"))
     return found.otherwise(_same_format(entity, seed, "abcdef"))
 
 
+def _is_titled(entity: Column) -> Column:
+    return entity.rlike(TITLED["male"]) | entity.rlike(TITLED["female"])
+
+
+def _names(entity: Column) -> Column:
+    """The given name, if there is one, and the surname behind a form of address."""
+    words = F.split(entity, " ")
+    given = F.concat(F.when(entity.rlike(TITLED["male"]), "male ").otherwise("female "), F.get(words, F.lit(1)))
+    return F.when(F.size(words) > 2, F.array(given, F.get(words, F.lit(2)))).otherwise(F.array(F.get(words, F.lit(1))))
+
+
+def _renamed(mention: Column, names: Column, new: Callable[[Column], Column]) -> Column:
+    """A mention with each of its words replaced that is one of the names."""
+    words = F.split(mention, " ")
+
+    def other(word: Column, at: Column) -> Column:
+        given = [F.concat(F.lit(f"{gender} "), word) for gender in TITLED]
+        options = F.when(at == F.size(words) - 1, F.array(word, *given)).otherwise(F.array(*given, word))
+        name = F.get(F.filter(options, lambda o: F.array_contains(names, o)), F.lit(0))
+        return F.when(name.isNull(), word).otherwise(new(name))
+    return F.array_join(F.transform(words, other), " ")
+
+
 def _later_attempts(entities: DataFrame, key: str) -> DataFrame:
     """(entity, attempt) where the first surrogate is taken by another entity or is itself one."""
     named = staged(entities.select("entity", F.lit(0).alias("attempt")), "entities")
     while True:
         tried = named.withColumn("surrogate", surrogate(F.col("entity"), F.col("attempt"), key))
         rank = F.row_number().over(Window.partitionBy("surrogate").orderBy("attempt", "entity"))
-        real = named.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
+        real = named.select(F.regexp_replace("entity", "^(?:fe)?male ", "").alias("surrogate"), F.lit(True).alias("real")).distinct()
         tried = staged(tried.withColumn("clash", rank > 1).join(real, "surrogate", "left")
                        .select("entity", "attempt", (F.col("clash") | F.coalesce("real", F.lit(False))).alias("clash")), "surrogates")
         if tried.where("clash").isEmpty():
@@ -98,15 +130,29 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     would get the same one, on the other entities of the table.
     """
     docs = docs.drop("n_replaced")
-    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     row_key = F.xxhash64("doc_id", "text")
-    seen = staged(docs.select(row_key.alias("__tmp_row"), F.explode(F.array_distinct(found)).alias("entity")), "mentions")
+    found = F.coalesce(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
+    docs = docs.withColumns({"__tmp_row": row_key, "__tmp_found": found})
+    docs = docs.withColumn("__tmp_names", F.array_distinct(F.flatten(F.transform(F.filter("__tmp_found", _is_titled), _names))))
+    entities = F.array_union(F.filter("__tmp_found", lambda e: ~_is_titled(e)), "__tmp_names")
+    seen = staged(docs.select("__tmp_row", F.explode(entities).alias("entity")), "mentions")
     later = _later_attempts(seen.select("entity").distinct(), key)
     attempts = (seen.join(later, "entity").groupBy("__tmp_row")
                 .agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("__tmp_attempts")))
-    docs = docs.withColumns({"__tmp_row": row_key, "__tmp_found": F.coalesce(found, F.array().cast("array<string>"))}).join(attempts, "__tmp_row", "left")
-    new = F.transform("__tmp_found", lambda e: surrogate(e, F.coalesce(F.try_element_at("__tmp_attempts", e), F.lit(0)), key))
-    pieces = F.arrays_zip(F.split("text", ENTITY, -1).alias("kept"), new.alias("new"))
+
+    name = F.concat(F.lit("(?:"), F.array_join(F.transform("__tmp_names", lambda n: F.regexp_replace(n, "^(?:fe)?male ", "")), "|"), F.lit(")"))
+    mention = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])"), name, F.lit("(?: "), name, F.lit(r")*(?![\p{L}\p{N}])"))
+    named = F.size("__tmp_names") > 0
+    docs = docs.withColumn("__tmp_pattern", F.when(named, mention).otherwise(ENTITY))
+    docs = docs.withColumn("__tmp_found", F.when(named, F.regexp_extract_all("text", F.col("__tmp_pattern"), F.lit(0))).otherwise(F.col("__tmp_found")))
+    docs = docs.join(attempts, "__tmp_row", "left")
+
+    def new(entity: Column) -> Column:
+        return surrogate(entity, F.coalesce(F.try_element_at("__tmp_attempts", entity), F.lit(0)), key)
+
+    is_name = lambda e: _is_titled(e) | e.rlike(r"^\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*$")
+    replaced = F.transform("__tmp_found", lambda e: F.when(is_name(e), _renamed(e, F.col("__tmp_names"), new)).otherwise(new(e)))
+    pieces = F.arrays_zip(F.split("text", F.col("__tmp_pattern"), -1).alias("kept"), replaced.alias("new"))
     text = F.array_join(F.transform(pieces, lambda p: F.concat(p["kept"], F.coalesce(p["new"], F.lit("")))), "")
     return (docs.withColumns({"text": F.when(F.size("__tmp_found") > 0, text).otherwise(F.col("text")), "n_replaced": F.size("__tmp_found")})
-            .drop("__tmp_row", "__tmp_found", "__tmp_attempts"))
+            .drop("__tmp_row", "__tmp_found", "__tmp_names", "__tmp_pattern", "__tmp_attempts"))

@@ -47,6 +47,18 @@ def test_phone_numbers_of_each_language(spark):
     assert found[99].n_replaced == 3
 
 
+def test_a_person_keeps_one_name(spark):
+    # Made up for the test, as above.
+    rows = [(1, "Mr John Smith met Mrs. Smith. John Smith left; Smith's hat and John stayed. Smithers too.", "en", "a"),
+            (2, "Mr. Smith and Herr Smith", "en", "b"), (3, "John Smith", "en", "b"), (4, "г-н Иван Петров, Петров", "en", "b")]
+    found = {r.doc_id: r for r in with_surrogates(table(spark, rows), "key").collect()}
+    given, surname = re.match(r"Mr ([\w-]+) (\w+) ", found[1].text).groups()
+    assert {given, surname}.isdisjoint({"John", "Smith"})
+    assert found[1].text == (f"Mr {given} {surname} met Mrs. {surname}. {given} {surname} left; {surname}'s hat and {given} stayed. Smithers too.")
+    assert found[1].n_replaced == 5 and found[2].text == f"Mr. {surname} and Herr {surname}" and found[3].text == "John Smith"
+    assert re.fullmatch(r"г-н [А-Я][а-я]+ ([А-Я][а-я]+), \1", found[4].text) and "Петров" not in found[4].text
+
+
 def test_colliding_surrogates_are_told_apart(spark, monkeypatch):
     real = surrogates.surrogate
 
