@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm.benchmark_leaks import benchmark_leaks
@@ -67,6 +69,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents with personal data replaced; set `spark.ledgerlake.surrogate.key` to a secret."""
-    key = spark.conf.get("spark.ledgerlake.surrogate.key", "")
+    """The documents with personal data replaced, keyed by the secret `spark.ledgerlake.surrogate.key`.
+
+    Without that setting each call draws a key of its own, and its surrogates match no other call's.
+    """
+    key = spark.conf.get("spark.ledgerlake.surrogate.key", "") or secrets.token_hex(32)
     return with_surrogates(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)

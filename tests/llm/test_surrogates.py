@@ -2,6 +2,7 @@ import re
 
 from corpora import odd_rows, table
 from ledgerlake.llm import surrogates
+from ledgerlake.llm.queries import documents_with_surrogates
 from ledgerlake.llm.surrogates import with_surrogates
 
 # All personal data here is made up for the test.
@@ -59,6 +60,12 @@ def test_a_person_keeps_one_name(spark):
     assert re.fullmatch(r"г-н [А-Я][а-я]+ ([А-Я][а-я]+), \1", found[4].text) and "Петров" not in found[4].text
 
 
+def test_a_missing_key_is_drawn_anew(spark, workdir):
+    table(spark, [(1, f"see {PRIVATE[5]}", "en", "a")]).write.parquet(f"{workdir}/documents.parquet")
+    first, second = (documents_with_surrogates(spark, workdir).first().text for _ in range(2))
+    assert first != second and PRIVATE[5] not in first + second
+
+
 def test_colliding_surrogates_are_told_apart(spark, monkeypatch):
     real = surrogates.surrogate
 
