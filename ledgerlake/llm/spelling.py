@@ -42,16 +42,14 @@ def _split(entries: DataFrame) -> DataFrame:
     return cut.withColumn("entry", same)
 
 
-def near_pairs(words: DataFrame) -> DataFrame:
+def near_pairs(words: DataFrame, least_letters: int = 2) -> DataFrame:
     """Each pair of words (distinct `word`, with `n`) that are one edit apart, once.
 
-    Returns word, n, other and other_n, in either order.
+    Returns word, n, other and other_n, in either order. All words have `least_letters` or more.
     """
     length = F.length("word")
-    entries = words.select("word", "n", F.explode(F.array(length, length - 1)).alias("shorter")).where("shorter > 0")
-    entries = entries.withColumns({"head": F.lit(0), "tail": F.lit(0)})
-    single = entries.where("shorter = 1").withColumn("entry", F.lit(0).cast("long"))
-    lists, entries = [single], entries.where("shorter > 1")
+    entries = words.select("word", "n", F.explode(F.array(length, length - 1)).alias("shorter")).where(F.col("shorter") >= least_letters)
+    entries, lists = entries.withColumns({"head": F.lit(0), "tail": F.lit(0)}), []
     while not entries.isEmpty():
         level = staged(_split(entries), "word-entries")
         can_split = F.col("shorter") - F.col("head") - F.col("tail") > 1
@@ -59,13 +57,13 @@ def near_pairs(words: DataFrame) -> DataFrame:
         lists.append(level.join(frequent, "entry", "left_anti"))
         entries = level.join(frequent, "entry", "left_semi")
 
-    found = None
+    found = words.select("word", "n", F.col("word").alias("other"), F.col("n").alias("other_n")).where("false")
     for entry_list in lists:
         one = entry_list.where(length == F.col("shorter")).select("entry", "word", "n")
         other = entry_list.select("entry", F.col("word").alias("other"), F.col("n").alias("other_n"))
         once = (F.length("other") > length) | (F.col("other") > F.col("word"))
         pairs = one.join(other, "entry").where(once & (F.levenshtein("word", "other", 1) == 1)).drop("entry")
-        found = pairs if found is None else found.union(pairs)
+        found = found.union(pairs)
     return found.distinct()
 
 
@@ -73,14 +71,16 @@ def spelling_variants(occurrences: DataFrame, least_letters: int = LEAST_LETTERS
     """One row for each frequent word: word, form, root, n, n_near and form_n.
 
     `occurrences` has a row with `word` for each time that it occurs; nulls are skipped. Words need
-    `least_letters` code points and `least_count` occurrences (n). n_near counts the words one edit
+    `least_letters` (2 or more) code points and `least_count` occurrences (n). n_near counts the words one edit
     away. The most frequent of them is the word's form if it occurs at least twice as often; of
     several, the first in code point order. root is where the forms lead to: the word itself if it
     has none.
     """
+    if least_letters < 2:
+        raise ValueError("single letters are all one edit apart")
     words = staged(occurrences.where(F.length("word") >= least_letters).groupBy("word").agg(F.count("*").alias("n"))
                    .where(F.col("n") >= least_count), "words")
-    pairs = near_pairs(words)
+    pairs = near_pairs(words, least_letters)
     pairs = pairs.union(pairs.select("other", "other_n", "word", "n"))
     best = F.min(F.struct((-F.col("other_n")).alias("rank"), "other"))
     near = pairs.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))

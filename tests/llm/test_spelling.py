@@ -32,7 +32,7 @@ def by_brute_force(occurrences, letters, count):
     return rows
 
 
-@pytest.mark.parametrize("list_words, letters", [(1, 5), (3, 1), (1000, 5)])
+@pytest.mark.parametrize("list_words, letters", [(1, 5), (3, 2), (1000, 5)])
 def test_against_brute_force(spark, monkeypatch, list_words, letters):
     monkeypatch.setattr(module, "LIST_WORDS", list_words)
     rng = random.Random(list_words)
