@@ -17,6 +17,11 @@ def brl_money(amount: Column) -> Column:
     return F.concat(sign, F.lit("R$ "), body)
 
 
+def console_money(amount: Column) -> Column:
+    """``R$ 1,234.56``, as load reports print it; a sign follows the currency, null stays null."""
+    return F.concat(F.lit("R$ "), F.format_number(amount, 2))
+
+
 def short_label(name: Column, width: int = 20) -> Column:
     """The first ``width`` characters of ``name`` followed by ``...``, always."""
     return F.concat(F.substring(F.coalesce(name, F.lit("")), 1, width), F.lit("..."))

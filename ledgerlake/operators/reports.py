@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerlake.functions.amounts import TOTAL_TYPE, zero_if_null
 from ledgerlake.functions.formatting import brl_money
 from ledgerlake.operators.enrich import with_defaults
-from ledgerlake.operators.star import attach_dimension, line_order
+from ledgerlake.operators.star import attach_dimension
 
 
 def _total(column: str = "amount"):
@@ -52,20 +52,12 @@ def _latest_first():
     return [F.col("year").desc(), F.col("quarter").desc()]
 
 
-def _line_rank_order():
-    return [F.col("amount").desc_nulls_last(), F.col("id").asc()]
-
+def _newest_first():
+    return [*_latest_first(), F.col("id").asc()]
 
-def leading_lines(enriched: DataFrame, k: int, latest_quarter: bool = False) -> DataFrame:
-    """The ``k`` largest lines before they have ids, which follow the line order."""
-    order = [F.col("amount").desc_nulls_last(), *line_order()]
-    return enriched.orderBy(*(_latest_first() if latest_quarter else []), *order).limit(k)
 
-
-def leading_lines_each_quarter(enriched: DataFrame, k: int) -> DataFrame:
-    """The ``k`` largest lines of each quarter before they have ids."""
-    here = Window.partitionBy("year", "quarter").orderBy(F.col("amount").desc_nulls_last(), *line_order())
-    return enriched.withColumn("rank", F.row_number().over(here)).filter(F.col("rank") <= k).drop("rank")
+def _line_rank_order():
+    return [F.col("amount").desc_nulls_last(), F.col("id").asc()]
 
 
 def top_lines(fact: DataFrame, dimension: DataFrame, k: int, latest_quarter: bool = False) -> DataFrame:
@@ -125,23 +117,21 @@ def top_names_by_total(fact: DataFrame, dimension: DataFrame, k: int) -> DataFra
 
 
 def dashboard_summary(fact: DataFrame, dimension: DataFrame, k: int = 5) -> DataFrame:
-    """One row: grand total, mean line amount and the top-``k`` names by total."""
-    kpis = _named_totals(fact, dimension, "legal_name").agg(  # the same totals as below, read once
-        F.coalesce(_total("total"), F.lit(0).cast(TOTAL_TYPE)).alias("total_amount"),
-        F.coalesce(mean_of(F.sum("total"), F.sum("amounts")), F.lit(0.0)).alias("mean_line_amount"),
-    )
-    top = top_names_by_total(fact, dimension, k).agg(
-        F.array_sort(F.collect_list(F.struct("rank", "legal_name", "total"))).alias("ranked"))
-    top = top.select(F.transform("ranked", lambda r: F.struct(
-        r["legal_name"].alias("legal_name"), r["total"].alias("total"))).alias("top_operators"))
-    both = kpis.unionByName(top, allowMissingColumns=True)
-    return both.agg(
-        F.max("total_amount").alias("total_amount"),
-        F.max("mean_line_amount").alias("mean_line_amount"),
-        F.coalesce(F.first("top_operators", ignorenulls=True),
-                   F.array().cast("array<struct<legal_name:string,total:decimal(25,2)>>"))
-        .alias("top_operators"),
-    )
+    """One row: grand total, mean line amount and the top-``k`` names by total.
+
+    The totals of the names and of everything come from one pass; the grand total sorts first.
+    """
+    named = attach_dimension(per_entity(fact), dimension, "legal_name")
+    totals = named.rollup("legal_name").agg(
+        F.grouping("legal_name").alias("overall"), _total("total").alias("total"), F.sum("amounts").alias("amounts"))
+    leading = totals.orderBy(F.col("overall").desc(), F.col("total").desc_nulls_last(), F.col("legal_name")).limit(k + 1)
+    overall = F.col("overall") == 1
+    name = F.when(~overall, F.struct(F.col("total").isNull().alias("missing"), (-F.col("total")).alias("rank"), "legal_name", "total"))
+    ranked = F.array_sort(F.collect_list(name))
+    return leading.agg(
+        F.coalesce(F.max(F.when(overall, F.col("total"))), F.lit(0)).cast(TOTAL_TYPE).alias("total_amount"),
+        F.coalesce(F.max(F.when(overall, mean_of(F.col("total"), F.col("amounts")))), F.lit(0.0)).alias("mean_line_amount"),
+        F.transform(ranked, lambda r: F.struct(r["legal_name"].alias("legal_name"), r["total"].alias("total"))).alias("top_operators"))
 
 
 def total_by_state_latest_year(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -186,41 +176,64 @@ def operator_summary(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_COLUMNS = ("position", "id", "year", "quarter", "amount", "quarter_label", "amount_brl")
+HISTORY_BUCKET_IDS = 1 << 20
+
+
 def operator_history(fact: DataFrame, entity_id: str) -> DataFrame:
     """All fact lines of one key, newest period first, then by id."""
     return fact.filter(F.col("entity_id") == F.lit(entity_id)) \
-        .select("id", "year", "quarter", "amount") \
-        .orderBy(F.col("year").desc(), F.col("quarter").desc(), F.col("id").asc())
+        .select("id", "year", "quarter", "amount").orderBy(*_newest_first())
+
+
+def _displayed(lines: DataFrame) -> DataFrame:
+    """Lines with ``quarter_label`` and ``amount_brl``, as the detail view shows them."""
+    return lines.withColumns({"quarter_label": F.concat(F.col("quarter").cast("string"), F.lit("º")),
+                              "amount_brl": brl_money(F.col("amount"))})
 
 
 def history_page(fact: DataFrame, entity_id: str, page: int, limit: int) -> DataFrame:
     """The lines at positions (page - 1) * limit + 1 to page * limit of an operator's history."""
-    order = [F.col("year").desc(), F.col("quarter").desc(), F.col("id").asc()]
     first = (page - 1) * limit
     lines = operator_history(fact, entity_id).offset(first).limit(limit)
-    return lines.select(
-        (F.row_number().over(Window.orderBy(*order)) + F.lit(first)).cast("bigint").alias("position"),
-        "id", "year", "quarter", "amount",
-        F.concat(F.col("quarter").cast("string"), F.lit("º")).alias("quarter_label"),
-        brl_money(F.col("amount")).alias("amount_brl"))
+    place = F.row_number().over(Window.orderBy(*_newest_first()))
+    return _displayed(lines.withColumn("position", (place + F.lit(first)).cast("bigint"))).select(*HISTORY_COLUMNS)
+
+
+def history_pages(fact: DataFrame, asked: DataFrame, limit: int = 10) -> DataFrame:
+    """The whole history of each requested key in pages of ``limit`` lines.
+
+    ``asked`` has ``ident`` and ``requests``.  Lines are numbered inside a quarter and a range of
+    ids, after the lines of newer ones, so a large operator is spread over many tasks.
+    """
+    bucket = F.floor(F.col("id") / HISTORY_BUCKET_IDS)
+    lines = fact.withColumnRenamed("entity_id", "ident").join(asked.select("ident"), "ident", "left_semi").withColumn("bucket", bucket)
+    group = ["ident", "year", "quarter", "bucket"]
+    newest = Window.partitionBy("ident").orderBy(F.col("year").desc(), F.col("quarter").desc(), "bucket")
+    groups = lines.groupBy(*group).agg(F.count(F.lit(1)).alias("here")).withColumns({
+        "before": F.sum("here").over(newest) - F.col("here"), "all_lines": F.sum("here").over(Window.partitionBy("ident"))})
+    inside = lines.withColumn("inside", F.row_number().over(Window.partitionBy(*group).orderBy("id")))
+    placed = _displayed(inside.join(groups, group).withColumn("position", (F.col("before") + F.col("inside")).cast("bigint")))
+    pages = placed.groupBy("ident", F.floor((F.col("position") - 1) / limit + 1).alias("page")).agg(
+        F.first("all_lines").alias("all_lines"), F.array_sort(F.collect_list(F.struct(*HISTORY_COLUMNS))).alias("lines"))
+    return pages.join(asked, "ident").select("ident", "page", F.ceil(F.col("all_lines") / limit).alias("total_pages"), "requests", "lines")
 
 
 def expense_changes(totals: DataFrame) -> DataFrame:
     """Quarterly totals beside those of one and of four calendar quarters before.
 
-    Joined by quarter number, so a skipped quarter leaves a null instead of an older total.
+    Found by quarter number, so a skipped quarter leaves a null instead of an older total.
     """
     number = F.col("year") * 4 + F.col("quarter")
 
-    def earlier(quarters: int, name: str) -> DataFrame:
-        return totals.select("entity_id", (number + quarters).alias("_number"), F.col("total").alias(name))
+    def earlier(quarters: int):
+        then = Window.partitionBy("entity_id").orderBy(number).rangeBetween(-quarters, -quarters)
+        return F.max("total").over(then)
 
     def change(name: str):
         before = F.col(name).cast("double")
         return F.when(before != 0, 100 * (F.col("total") - F.col(name)).cast("double") / F.abs(before))
 
-    both = totals.withColumn("_number", number)
-    for quarters, name in ((1, "previous_total"), (4, "year_ago_total")):
-        both = both.join(earlier(quarters, name), ["entity_id", "_number"], "left")
+    both = totals.withColumns({"previous_total": earlier(1), "year_ago_total": earlier(4)})
     return both.select("entity_id", "year", "quarter", "total", "previous_total", "year_ago_total",
                        change("previous_total").alias("change_pct"), change("year_ago_total").alias("year_change_pct"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerlake.operators.enrich import DEFAULTS, REGISTRY_ATTRIBUTES, unique_registry, with_defaults
+from ledgerlake.operators.enrich import DEFAULTS, unique_registry, with_defaults
+from ledgerlake.sources.staging import staged
 
 DIMENSION_COLUMNS = ("entity_id", "tax_id", "legal_name", "modality", "state")
 FACT_COLUMNS = ("id", "entity_id", "year", "quarter", "amount", "description")
@@ -35,41 +36,72 @@ def line_order():
         [F.col(c).asc_nulls_last() for c in ("legal_name", "tax_id", "modality", "state")]
 
 
-def with_sequential_ids(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES,
-                        around: DataFrame | None = None) -> DataFrame:
+def _bucket(bucket_lines: int):
+    return F.floor(F.col("line_no") / F.lit(bucket_lines))
+
+
+def _with_offsets(buckets: DataFrame) -> DataFrame:
+    """Adds ``_offset``, the lines of all earlier buckets; there is one row per bucket."""
+    before = Window.orderBy("source_file", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return buckets.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+
+def _numbered_in_buckets(keyed: DataFrame) -> DataFrame:
+    within = Window.partitionBy("source_file", "_bucket").orderBy(*line_order()[1:])
+    return keyed.withColumn("_rn", F.row_number().over(within))
+
+
+def _with_ids(numbered: DataFrame, buckets: DataFrame) -> DataFrame:
+    return numbered.join(buckets.select("source_file", "_bucket", "_offset"), ["source_file", "_bucket"]) \
+        .withColumn("id", (F.col("_offset") + F.col("_rn")).cast("bigint")).drop("_bucket", "_rn", "_offset")
+
+
+def with_sequential_ids(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """Adds ``id`` = 1..n in the order of :func:`line_order`.
 
     Rows are numbered within (source_file, line bucket) windows, and each
-    bucket is offset by the row count of all earlier buckets.  The count table
-    has one row per bucket, so its running sum is cheap, and the windows are
+    bucket is offset by the row count of all earlier buckets.  The windows are
     bounded by ``bucket_lines`` rows however skewed files or operators are.
-
-    With ``around`` (a few lines as ``source_file, line_no``), only the buckets
-    that hold one of these lines are numbered and returned.
+    The numbered rows are written once; counting them reads two columns.
     """
-    bucket = F.floor(F.col("line_no") / F.lit(bucket_lines)).alias("_bucket")
-    keyed = enriched.select("*", bucket)
-    within = Window.partitionBy("source_file", "_bucket").orderBy(*line_order()[1:])
-    wanted = keyed
-    if around is not None:
-        wanted = keyed.join(around.select("source_file", bucket).distinct(), ["source_file", "_bucket"], "left_semi")
-    ranked = wanted.withColumn("_rn", F.row_number().over(within))
-    sizes = keyed.groupBy("source_file", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("source_file", "_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
-        .drop("_n")
-    return ranked.join(offsets, ["source_file", "_bucket"]) \
-        .withColumn("id", (F.col("_offset") + F.col("_rn")).cast("bigint")) \
-        .drop("_bucket", "_rn", "_offset")
-
-
-def expense_fact(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES,
-                 around: DataFrame | None = None) -> DataFrame:
+    numbered = staged(_numbered_in_buckets(enriched.withColumn("_bucket", _bucket(bucket_lines))), "numbered-lines")
+    sizes = numbered.groupBy("source_file", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    return _with_ids(numbered, _with_offsets(sizes))
+
+
+def as_fact(numbered: DataFrame) -> DataFrame:
+    return numbered.select("id", "entity_id", "year", "quarter", "amount", F.lit(None).cast("string").alias("description"))
+
+
+def expense_fact(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """``id, entity_id, year, quarter, amount, description`` (description is always null)."""
-    return with_sequential_ids(enriched, bucket_lines, around).select(
-        "id", "entity_id", "year", "quarter", "amount",
-        F.lit(None).cast("string").alias("description"))
+    return as_fact(with_sequential_ids(enriched, bucket_lines))
+
+
+OVERALL, LATEST_QUARTER, EACH_QUARTER = "overall", "latest quarter", "each quarter"
+
+
+def leading_fact(enriched: DataFrame, k: int, among: str = OVERALL, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """The part of the expense fact that holds the ``k`` largest lines, with the ids of the whole fact.
+
+    A bucket with one of the k largest lines is itself among the k buckets with the largest
+    lines.  So one pass keeps the size and the largest amount of each bucket, and a second one reads
+    and numbers only the files and buckets chosen.  ``among`` asks for the largest lines of all,
+    of the latest quarter or of each quarter.
+    """
+    keyed = enriched.withColumn("_bucket", _bucket(bucket_lines))
+    largest = F.min(F.struct(F.col("amount").isNull().alias("missing"), (-F.col("amount")).alias("amount"))).alias("_largest")
+    buckets = staged(keyed.groupBy("source_file", "year", "quarter", "_bucket").agg(F.count(F.lit(1)).alias("_n"), largest), "line-buckets")
+    buckets, order = _with_offsets(buckets), ["_largest", "source_file", "_bucket"]
+    group = ["year", "quarter"] if among == EACH_QUARTER else []
+    if among == LATEST_QUARTER:
+        latest = F.max(F.struct("year", "quarter")).over(Window.partitionBy())
+        buckets = buckets.withColumn("_latest", latest).filter(F.struct("year", "quarter") == F.col("_latest"))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    chosen = staged(buckets.withColumn("_rank", rank).filter(F.col("_rank") <= k), "leading-buckets")
+    files = [r.source_file for r in chosen.select("source_file").distinct().collect()]  # k at most, for each quarter
+    wanted = keyed.filter(F.col("source_file").isin(files)).join(chosen.select("source_file", "_bucket"), ["source_file", "_bucket"], "left_semi")
+    return as_fact(_with_ids(_numbered_in_buckets(wanted), chosen))
 
 
 def attach_dimension(rows: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:
@@ -77,6 +109,3 @@ def attach_dimension(rows: DataFrame, dimension: DataFrame, *attributes: str) ->
     joined = rows.join(dimension.select("entity_id", *attributes), "entity_id", "left")
     return joined.withColumns({a: F.coalesce(F.col(a), F.lit(DEFAULTS[a])) for a in attributes if a in DEFAULTS})
 
-
-__all__ = ["entity_dimension", "expense_fact", "with_sequential_ids", "attach_dimension",
-           "DIMENSION_COLUMNS", "FACT_COLUMNS", "REGISTRY_ATTRIBUTES"]

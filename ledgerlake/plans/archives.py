@@ -1,8 +1,7 @@
 """Jobs over the landed ZIP archives: ledger and registry ingest, and the ingest report.
 
-Decoded archive records are staged once as Parquet under the dataset's output
-folder; the consolidation, the report and the scans read that stage instead of
-unzipping again.
+Each job stages the decoded archive records once, in a folder of its own; the
+consolidation, the report and the scans read that stage instead of unzipping again.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from ledgerlake.operators.enrich import enrich, registry_attributes
 from ledgerlake.operators.headers import resolve_filing_headers
 from ledgerlake.plans import inputs
 from ledgerlake.session import dataset_folder
-from ledgerlake.sources.archives import (STATUS_NO_PERIOD, STATUS_NOT_ZIP, STATUS_OK, archive_headers,
+from ledgerlake.sources.archives import (STATUS_NO_PERIOD, STATUS_OK, archive_headers,
                                          archive_lines, archive_status, decode_archives,
                                          landed_ledger_archives, landed_registry_archives,
                                          stage_decoded)
@@ -45,7 +44,7 @@ def staged_ledger_archives(spark: SparkSession, tables_dir: str, every_name: boo
     """
     archives = landed(spark, tables_dir)
     archives = archives if every_name else archives.filter(has_period())
-    return stage_decoded(decode_archives(archives), dataset_folder(spark, tables_dir, "stage", "ledger_archives"))
+    return stage_decoded(decode_archives(archives))
 
 
 def consolidated_from_stage(staged: DataFrame) -> DataFrame:
@@ -124,15 +123,13 @@ def registry_header_targets(names) -> "F.Column":
     return F.transform(normalized, target)
 
 
-def scan_registry_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registry rows from the zipped registry files, headers mapped to canonical fields.
+def registry_rows(files: DataFrame) -> DataFrame:
+    """Rows of registry files, zipped or plain, with headers mapped to canonical fields.
 
     Raises when a file cannot be read, has no key column or a line longer than its header.
     """
-    archives = landed_registry_archives(read_table(spark, tables_dir, LEDGER_ARCHIVES))
-    target = dataset_folder(spark, tables_dir, "stage", "registry_archives")
-    staged = stage_decoded(decode_archives(archives, member="registry", charset="auto"), target)
-    unread = archive_status(staged).filter(F.col("status") == STATUS_NOT_ZIP).limit(5).collect()
+    staged = stage_decoded(decode_archives(files, member="registry", charset="auto"))
+    unread = archive_status(staged).filter(F.col("status") != STATUS_OK).limit(5).collect()
     if unread:
         raise ValueError(f"registry files that cannot be read: {[r.path for r in unread]}")
     headers = archive_headers(staged).withColumn("targets", registry_header_targets(F.col("names")))
@@ -154,14 +151,23 @@ def scan_registry_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("source_file", "line_no", *[value(t) for t in REGISTRY_TARGETS])
 
 
-def archived_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The zipped registry files' rows with repaired keys, ready to join."""
-    return registry_attributes(scan_registry_archive(spark, tables_dir).select(
+def scan_registry_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the landed zipped registry files."""
+    return registry_rows(landed_registry_archives(read_table(spark, tables_dir, LEDGER_ARCHIVES)))
+
+
+def registry_from_files(rows: DataFrame) -> DataFrame:
+    """Rows of registry files with repaired keys, ready to join."""
+    return registry_attributes(rows.select(
         F.col("entity_id").alias("registro_operadora"), F.col("tax_id").alias("cnpj"),
         F.col("legal_name").alias("razao_social"), F.col("modality").alias("modalidade"),
         F.col("state").alias("uf")))
 
 
+def archived_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry_from_files(scan_registry_archive(spark, tables_dir))
+
+
 def enrich_with_archived_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrichment with the registry rows read from the zipped registry files."""
     return enrich(inputs.consolidated(spark, tables_dir), archived_registry(spark, tables_dir))

@@ -75,11 +75,14 @@ def filing_gaps_by_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("bounds") - 2).cast("bigint").alias("filed_periods"))
 
 
-def store_filer_sketches(lines: DataFrame, path: str) -> None:
-    """Replace the sketches of the quarters that ``lines`` has; other quarters' stay as they are."""
+def store_filer_sketches(lines: DataFrame, path: str, all_quarters: bool = False) -> None:
+    """Store a sketch for each quarter that ``lines`` has.
+
+    Other quarters' sketches stay as they are, unless ``lines`` holds ``all_quarters``.
+    """
     key = repair_key(F.col("entity_id"))
-    lines.groupBy("year", "quarter").agg(F.hll_sketch_agg(key, SKETCH_SIZE).alias("sketch")) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "quarter").parquet(path)
+    lines.groupBy("year", "quarter").agg(F.hll_sketch_agg(key, SKETCH_SIZE).alias("sketch")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static" if all_quarters else "dynamic").partitionBy("year", "quarter").parquet(path)
 
 
 def running_filers(sketches: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def running_filers(sketches: DataFrame) -> DataFrame:
 def filer_sketches_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a mergeable sketch of each quarter's filers and count them quarter by quarter."""
     path = dataset_folder(spark, tables_dir, "tables", "filer_sketches")
-    store_filer_sketches(inputs.consolidated(spark, tables_dir), path)
+    store_filer_sketches(inputs.consolidated(spark, tables_dir), path, all_quarters=True)
     return running_filers(spark.read.schema("sketch binary, year int, quarter int").parquet(path))
 
 

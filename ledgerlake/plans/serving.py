@@ -13,7 +13,7 @@ from ledgerlake.functions.search import page_param_valid, page_param_value
 from ledgerlake.operators import reports
 from ledgerlake.operators.search import (clean_ident, lookup_index, page_meta,
                                          paginate_entities, search_entities, term_matches)
-from ledgerlake.operators.star import expense_fact
+from ledgerlake.operators.star import EACH_QUARTER, LATEST_QUARTER, leading_fact
 from ledgerlake.plans import inputs
 from ledgerlake.session import dataset_folder
 from ledgerlake.sources.exports import write_json_lines
@@ -24,7 +24,6 @@ LIST_ROUTE = "/api/operadoras"
 LOOKUP_ROUTE = "/api/operadoras/<cnpj_ou_registro>"
 HISTORY_ROUTE = "/api/operadoras/<registro_ans>/despesas"
 
-DEFAULT_HISTORY_ENTITY = "300117"
 DEFAULT_SEARCH_TERM = "saúde"
 
 # Matches of a search term are numbered in groups of operators whose keys begin alike.
@@ -50,20 +49,16 @@ def shared_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_lines_overall(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The largest lines of all; only the parts of filings that hold them are numbered."""
-    lines = inputs.enriched(spark, tables_dir)
-    fact = expense_fact(lines, around=reports.leading_lines(lines, k))
-    return reports.top_lines(fact, inputs.names(spark, tables_dir), k)
+    return reports.top_lines(leading_fact(inputs.enriched(spark, tables_dir), k), inputs.names(spark, tables_dir), k)
 
 
 def top_lines_latest_quarter(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    lines = inputs.enriched(spark, tables_dir)
-    fact = expense_fact(lines, around=reports.leading_lines(lines, k, latest_quarter=True))
+    fact = leading_fact(inputs.enriched(spark, tables_dir), k, LATEST_QUARTER)
     return reports.top_lines(fact, inputs.names(spark, tables_dir), k, latest_quarter=True)
 
 
 def top_lines_each_quarter(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    lines = inputs.enriched(spark, tables_dir)
-    fact = expense_fact(lines, around=reports.leading_lines_each_quarter(lines, k))
+    fact = leading_fact(inputs.enriched(spark, tables_dir), k, EACH_QUARTER)
     return reports.top_lines_each_quarter(fact, inputs.names(spark, tables_dir), k)
 
 
@@ -101,19 +96,6 @@ def quarterly_totals_by_operator(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.quarterly_totals_by_operator(inputs.enriched(spark, tables_dir))
 
 
-def operator_expense_history(spark: SparkSession, tables_dir: str,
-                             entity_id: str = DEFAULT_HISTORY_ENTITY) -> DataFrame:
-    return reports.operator_history(inputs.fact(spark, tables_dir), entity_id)
-
-
-def operator_history_page(spark: SparkSession, tables_dir: str, entity_id: str = DEFAULT_HISTORY_ENTITY,
-                          page: int = 1, limit: int = 10) -> DataFrame:
-    """One page of an operator's expense lines, newest period first, as the detail view shows them."""
-    if page < 1 or limit < 1:
-        raise ValueError("page and limit start at 1")
-    return reports.history_page(inputs.fact(spark, tables_dir), entity_id, page, limit)
-
-
 def expense_changes_by_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each operator's quarterly total against the quarter before and the year before."""
     return reports.expense_changes(quarterly_totals_by_operator(spark, tables_dir))
@@ -176,7 +158,7 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     operator does not land in one task.
     """
     valid = list_requests(spark, tables_dir).filter(F.col("page_ok") & F.col("limit_ok"))
-    dim = inputs.dimension(spark, tables_dir).select("entity_id", "tax_id", "legal_name")
+    dim = staged(inputs.dimension(spark, tables_dir).select("entity_id", "tax_id", "legal_name"), "searched-operators")
     matches = term_matches(valid.select("term").distinct(), dim)
     matches = matches.withColumn("keys", F.substring("entity_id", 1, KEY_GROUP_CHARS))
     groups = matches.groupBy("term", "keys").agg(F.count(F.lit(1)).alias("here")) \
@@ -206,13 +188,3 @@ def answer_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("ident") != "")
     index = lookup_index(inputs.dimension(spark, tables_dir))
     return req.join(index, "ident").drop("ident")
-
-
-def answer_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every fact line of each distinct requested key, with how often it was requested."""
-    asked = read_table(spark, tables_dir, API_REQUESTS) \
-        .filter((F.col("route") == HISTORY_ROUTE) & F.col("args.ident").isNotNull()) \
-        .groupBy(F.col("args.ident").alias("ident")).agg(F.count(F.lit(1)).alias("requests"))
-    fact = inputs.fact(spark, tables_dir).withColumnRenamed("entity_id", "ident")
-    return fact.join(asked, "ident").select(
-        "ident", "id", "year", "quarter", "amount", "requests")

@@ -216,7 +216,7 @@ def ingest_new_archives(spark: SparkSession, archives: DataFrame, state_dir: str
     done = read_parquet_or_empty(spark, table, schema).filter(F.col("processed_at").isNotNull()).select("source_file")
     todo = archives.join(done, "source_file", "left_anti")
     if not todo.isEmpty():
-        decoded = stage_decoded(decode_archives(todo), f"{state_dir}/stage")
+        decoded = stage_decoded(decode_archives(todo))
         log = archive_status(decoded).select("source_file", F.current_timestamp().alias("processed_at"))
         archive_jobs.consolidated_from_stage(decoded).select(*CONSOLIDATED_COLUMNS) \
             .unionByName(log, allowMissingColumns=True).write.mode("overwrite") \

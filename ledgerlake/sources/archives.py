@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.functions.periods import file_name
+from ledgerlake.sources.staging import staged
 
 LEDGER_FOLDER = "/landing/ans/contabeis/"
 REGISTRY_FOLDER = "/landing/ans/contabeis/cadastro/"
@@ -51,9 +52,17 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         .withColumnRenamed("modificationTime", "modification_time")
 
 
+SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?(?=/)"
+
+
 def parent_folder(path) -> "F.Column":
     """The folder of a path, without a scheme such as ``file:`` or ``s3a://bucket``."""
-    return F.regexp_replace(F.regexp_extract(path, r"^(.*/)[^/]*$", 1), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?(?=/)", "")
+    return F.regexp_replace(F.regexp_extract(path, r"^(.*/)[^/]*$", 1), SCHEME, "")
+
+
+def folder_name(folder: str) -> str:
+    """A folder given by a caller as :func:`parent_folder` writes it."""
+    return re.sub(SCHEME, "", folder).rstrip("/") + "/"
 
 
 def landed_ledger_archives(archives: DataFrame, folder: str = LEDGER_FOLDER) -> DataFrame:
@@ -63,11 +72,11 @@ def landed_ledger_archives(archives: DataFrame, folder: str = LEDGER_FOLDER) ->
         .withColumn("source_file", file_name(F.col("path")))
 
 
-def landed_registry_archives(archives: DataFrame, folder: str = REGISTRY_FOLDER) -> DataFrame:
-    """Registry files anywhere under ``folder``, zipped (``.zip``) or plain (``.csv``)."""
-    return archives.filter(parent_folder(F.col("path")).startswith(folder)
-                           & (F.col("path").endswith(".zip") | F.col("path").endswith(".csv"))) \
-        .withColumn("source_file", file_name(F.col("path")))
+def landed_registry_archives(archives: DataFrame, folder: str = REGISTRY_FOLDER, plain: bool = False) -> DataFrame:
+    """Zipped registry files anywhere under ``folder``; with ``plain``, unzipped ``.csv`` files too."""
+    name = F.col("path")
+    wanted = name.endswith(".zip") | name.endswith(".csv") if plain else name.endswith(".zip")
+    return archives.filter(parent_folder(name).startswith(folder) & wanted).withColumn("source_file", file_name(name))
 
 
 def is_ledger_member(name: str) -> bool:
@@ -182,14 +191,13 @@ def decode_archives(archives: DataFrame, member: str = "ledger", charset: str =
         .mapInPandas(_decoder(pick, charset, names_only), DECODED_SCHEMA)
 
 
-def stage_decoded(decoded: DataFrame, target: str) -> DataFrame:
+def stage_decoded(decoded: DataFrame) -> DataFrame:
     """Write decoded records once, a folder per kind of record, and read them back.
 
     Readers of the few header and status records then open only those files, and Spark knows
     how small they are.
     """
-    decoded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("record").parquet(target)
-    return decoded.sparkSession.read.schema(decoded.schema).parquet(target)
+    return staged(decoded, "archive-records", "record")
 
 
 def _complete(decoded: DataFrame, record: str) -> DataFrame:

@@ -87,8 +87,7 @@ def stream_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = landed_ledger_archives(stream_of(spark, tables_dir, LEDGER_ARCHIVES))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        staged_path = f"{base}/stage/batch_id={batch_id}"
-        staged = stage_decoded(decode_archives(batch), staged_path)
+        staged = stage_decoded(decode_archives(batch))
         lines = archive_jobs.consolidated_from_stage(staged)
         lines.write.mode("overwrite").parquet(f"{base}/lines/batch_id={batch_id}")
         archive_jobs.ingest_report(batch.select("source_file"), staged, lines) \

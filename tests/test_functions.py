@@ -36,8 +36,10 @@ def test_key_repair(spark):
 
 
 def test_key_repair_keeps_every_digit(spark):
-    got = column(spark, ["1e30", "412345.99999999999", "123456789012345678901234567890.5", "12.345e1", "1234e-2", "5e-9", "-0.4", ".5", "0e9", "1e999999999999"], repair_key)
-    assert got == ["1" + "0" * 30, "412345", "123456789012345678901234567890", "123", "12", "0", "0", "0", "0", None]
+    got = column(spark, ["1e30", "412345.99999999999", "123456789012345678901234567890.5", "12.345e1", "1234e-2", "5e-9", "-0.4", ".5", "0e9", "1e999999999999",
+                         "0" * 400 + "7", "1" * 309, "1" * 310, "7.", "+7", "-0", "12e-1.", "1e-999999999999", "\t7", "00", "1..2"], repair_key)
+    assert got == ["1" + "0" * 30, "412345", "123456789012345678901234567890", "123", "12", "0", "0", "0", "0", None,
+                   "7", "1" * 309, None, "7", "7", "0", None, "0", None, "0", None]
 
 
 def test_huge_page_numbers_stay_numbers(spark):

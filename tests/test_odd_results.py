@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlake.plans import consolidation, enrichment, serving
+from ledgerlake.plans import consolidation, enrichment, history, serving
 
 
 @pytest.fixture
@@ -49,7 +49,7 @@ def test_late_pages_are_answered_like_first_ones(spark, workdir):
 
 
 def test_history_pages_hold_every_line_once(spark, tables):
-    pages = [serving.operator_history_page(spark, tables, "1001", page, 1).collect() for page in (1, 2)]
+    pages = [history.operator_history_page(spark, tables, "1001", page, 1).collect() for page in (1, 2)]
     assert [(r.position, r.quarter_label, r.amount_brl) for r in pages[0]] == [(1, "1º", "R$ 5,00")] and pages[1] == []
     with pytest.raises(ValueError):
-        serving.operator_history_page(spark, tables, page=0)
+        history.operator_history_page(spark, tables, page=0)
