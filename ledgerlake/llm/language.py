@@ -4,6 +4,10 @@ Each language has a probability for every piece of a fixed public vocabulary. A
 is the sum over all ways to cut it into pieces, which a forward pass over its bytes adds up. Since
 single bytes are pieces too, every word has a probability. The piece probabilities are fitted by
 expectation-maximisation on the word counts of a bounded sample of labelled documents.
+
+The languages are only compared with each other, so a text in none of them still gets the nearest
+one. Its bytes are then less likely than those of the texts that the model has learned from, which
+`surprise` tells.
 """
 
 from __future__ import annotations
@@ -12,104 +16,156 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlake.llm.token_counts import byte_alphabet
-from ledgerlake.llm.wordhash import BYTE_CODES, range_hashes, word_blocks
+from ledgerlake.llm.wordhash import BYTE_CODES, WORD_BASE, range_hashes, word_blocks
+from ledgerlake.sources.staging import staged
 
-TRAINING_DOCUMENTS = 500  # of each language
+TRAINING_DOCUMENTS = 500  # of each language, about
+TRAINING_WORDS = 500_000  # different words of all languages, the most frequent ones
 UNKNOWN = "und"
-PIECE_BYTES = 8
-WORD_BYTES = 32  # a longer run of letters is scored in parts
+WORD_BYTES = 64  # a longer run of letters, as in scripts without blanks, is taken in parts
+WORD_SIZES = (8, 16, 32, WORD_BYTES)  # words up to each size are handled together
 ROUNDS = 3
 SMOOTHING = 0.01
 REMEMBERED_WORDS = 1_000_000
+SUMS_AT_ONCE = 1 << 19
+RESCALED_EVERY = 32  # bytes; keeps unlikely words from rounding to zero
 
 _GAPS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+_UP = np.array([pow(WORD_BASE, k, 1 << 64) for k in range(WORD_BYTES)], np.uint64)
+_DOWN = np.array([pow(WORD_BASE, -k, 1 << 64) for k in range(WORD_BYTES)], np.uint64)
 
 
-def vocabulary_pieces(vocabulary: str) -> np.ndarray:
-    """The pieces of a byte-level vocabulary of up to 8 bytes, each packed into one integer."""
+def vocabulary_pieces(vocabulary: str) -> set[bytes]:
+    """The pieces of a byte-level vocabulary that can be part of a word, lower-cased, and every byte."""
     to_byte = {c: b for b, c in byte_alphabet().items()}
     pieces = {bytes(to_byte[c] for c in piece if c in to_byte).strip().lower() for piece in json.loads(vocabulary)["model"]["vocab"]}
-    pieces |= {bytes([b]) for b in range(1, 256)}
-    return np.unique(np.array([int.from_bytes(p, "big") for p in pieces if 0 < len(p) <= PIECE_BYTES and 0 not in p], np.uint64))
+    letters = {p for p in pieces if 0 < len(p) <= WORD_BYTES and not _GAPS[list(p)].any()}
+    return letters | {bytes([b]) for b in range(256) if not _GAPS[b]}
+
+
+def _sums(letters: np.ndarray) -> np.ndarray:
+    """Running sums that give each part of each row a hash; equal parts have equal hashes."""
+    sums = np.zeros((letters.shape[1] + 1, len(letters)), np.uint64)
+    np.cumsum((BYTE_CODES[letters] * _UP[:letters.shape[1]]).T, axis=0, out=sums[1:])
+    return sums
+
+
+def _padded(words: list[bytes]) -> np.ndarray:
+    """The words' bytes as rows, filled up with zeros, which no piece contains."""
+    width = max(map(len, words))
+    return np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(-1, width)
 
 
-@dataclass
 class LanguageModel:
-    languages: list[str]
-    pieces: np.ndarray  # sorted
-    chances: np.ndarray  # piece by language; a last row of zeros stands for "not a piece"
-    known: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    scores: np.ndarray | None = None
-
-    def _cuts(self, letters: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(start, end, piece of each word) for all pieces in words of one length."""
+    """Piece probabilities of each language; all are equal before the model is fitted."""
+
+    def __init__(self, languages: list[str], pieces: set[bytes]):
+        self.languages, self.lengths = languages, sorted(set(map(len, pieces)))
+        by_length = [[p for p in pieces if len(p) == n] for n in self.lengths]
+        self.pieces = np.unique(np.concatenate([_sums(_padded(some))[-1] for some in by_length]))
+        self.chances = np.full((len(self.pieces), len(languages)), 1 / len(self.pieces))  # piece by language
+        self.typical = np.full(len(languages), -1.0)  # log probability of a byte in the texts learned from
+        self.known, self.scores = np.zeros(0, np.uint64), np.zeros((0, len(languages)))
+
+    def _cuts(self, letters: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, end, words, their piece there) for every place where some words have a piece."""
+        sums = _sums(letters)
         for start in range(letters.shape[1]):
-            packed = np.zeros(len(letters), np.uint64)
-            for end in range(start + 1, min(start + PIECE_BYTES, letters.shape[1]) + 1):
-                packed = packed << np.uint64(8) | letters[:, end - 1]
-                at = np.minimum(np.searchsorted(self.pieces, packed), len(self.pieces) - 1)
-                yield start, end, np.where(self.pieces[at] == packed, at, len(self.pieces))
-
-    def forward(self, letters: np.ndarray) -> np.ndarray:
+            for end in (start + n for n in self.lengths if start + n <= letters.shape[1]):
+                part = (sums[end] - sums[start]) * _DOWN[start]
+                at = np.minimum(np.searchsorted(self.pieces, part), len(self.pieces) - 1)
+                words = np.flatnonzero(self.pieces[at] == part)
+                if len(words):
+                    yield start, end, words, at[words]
+
+    def forward(self, letters: np.ndarray, cuts: list | None = None) -> np.ndarray:
         """The probability of each word's beginnings: position by word by language."""
         sums = np.zeros((letters.shape[1] + 1, len(letters), len(self.languages)))
         sums[0] = 1
-        for start, end, piece in self._cuts(letters):
-            sums[end] += sums[start] * self.chances[piece]
+        for start, end, words, piece in cuts or self._cuts(letters):
+            sums[end, words] += sums[start, words] * self.chances[piece]
         return sums
 
-    def fit(self, words: list[np.ndarray], counts: list[np.ndarray]) -> None:
-        """One round of expectation-maximisation on words grouped by length."""
-        used = np.zeros_like(self.chances)
-        for letters, count in zip(words, counts):
-            before, cuts = self.forward(letters), list(self._cuts(letters))
+    def log_chances(self, letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The log probability of each word in each language."""
+        width, every = letters.shape[1], np.arange(len(letters))
+        sums, scale = np.zeros((width + 1, len(letters), len(self.languages))), np.zeros((width + 1, len(letters), len(self.languages)))
+        sums[0], reached = 1, 0
+        for start, end, words, piece in self._cuts(letters):
+            if start != reached and start % RESCALED_EVERY == 0:
+                by = np.where(sums[start] > 0, sums[start], 1)
+                sums[start:] /= by
+                scale[start:] += np.log(by)
+            reached = start
+            sums[end, words] += sums[start, words] * self.chances[piece]
+        return np.log(np.maximum(sums[sizes, every], 1e-300)) + scale[sizes, every]
+
+    def fit(self, words: list[bytes], counts: np.ndarray) -> None:
+        """One round of expectation-maximisation; counts has a column for each language."""
+        used, sizes = np.zeros_like(self.chances), np.array([*map(len, words)])
+        likely, length = np.zeros(len(self.languages)), counts.T @ sizes
+        for rows in _groups(sizes, len(self.languages)):
+            letters, every = _padded([words[k] for k in rows]), np.arange(len(rows))
+            cuts = list(self._cuts(letters))
+            before = self.forward(letters, cuts)
+            whole = before[sizes[rows], every]
+            seen = (counts[rows] > 0) & (whole > 0)
+            likely += (counts[rows] * np.log(np.where(seen, whole, 1))).sum(axis=0)
             after = np.zeros_like(before)
-            after[-1] = count / before[-1]
-            for start, end, piece in reversed(cuts):
-                share = self.chances[piece] * after[end]
-                after[start] += share
+            after[sizes[rows], every] = np.where(seen, counts[rows] / np.where(seen, whole, 1), 0)
+            for start, end, at, piece in reversed(cuts):
+                share = self.chances[piece] * after[end, at]
+                after[start, at] += share
+                share *= before[start, at]
                 for k in range(len(self.languages)):
-                    used[:, k] += np.bincount(piece, share[:, k] * before[start, :, k], len(used))
-        used[:-1] += SMOOTHING
-        used[-1] = 0
-        self.chances = used / used.sum(axis=0)
+                    used[:, k] += np.bincount(piece, share[:, k], len(used))
+        used += SMOOTHING
+        self.chances, self.typical = used / used.sum(axis=0), np.minimum(likely / np.maximum(length, 1), -1e-9)
 
     def word_scores(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log probability of each distinct word in each language; known words are looked up."""
-        if self.scores is None or len(self.known) > REMEMBERED_WORDS:
-            self.known, self.scores = np.zeros(0, np.uint64), np.zeros((0, len(self.languages)))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.scores = self.known[:0], self.scores[:0]
         at = np.searchsorted(self.known, hashes)
         new = np.flatnonzero(at == len(self.known)) if not len(self.known) else np.flatnonzero(
             self.known[np.minimum(at, len(self.known) - 1)] != hashes)
         if len(new):
-            fresh, size = np.zeros((len(new), len(self.languages))), ends[new] - starts[new]
-            for length in np.unique(size):
-                chosen = np.flatnonzero(size == length)
-                letters = data[starts[new[chosen]][:, None] + np.arange(length)].astype(np.uint64)
-                fresh[chosen] = np.log(self.forward(letters)[-1])
+            fresh, sizes = np.zeros((len(new), len(self.languages))), ends[new] - starts[new]
+            for rows in _groups(sizes, len(self.languages)):
+                letters = _padded([data[starts[k]:ends[k]].tobytes() for k in new[rows]])
+                fresh[rows] = self.log_chances(letters, sizes[rows])
             self.known = np.concatenate([self.known, hashes[new]])
             order = np.argsort(self.known)
             self.known, self.scores = self.known[order], np.concatenate([self.scores, fresh])[order]
         return self.scores[np.searchsorted(self.known, hashes)]
 
-    def predict(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(language number, its share of the probability) of lower-cased texts, block by block."""
+    def predict(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(language number, its share of the probability, surprise) of lower-cased texts, block by block."""
         for block in word_blocks(texts, _GAPS):
             starts, ends = _parts(block.starts, block.ends)
             hashes, sample, inverse = np.unique(range_hashes(BYTE_CODES[block.data], starts, ends), return_index=True, return_inverse=True)
             scores = self.word_scores(hashes, block.data, starts[sample], ends[sample])[inverse]
             sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(scores, axis=0)])
+            size = np.concatenate([[0], np.cumsum(ends - starts)])
             first = np.searchsorted(starts, block.texts)
-            total = sums[first[1:]] - sums[first[:-1]]
+            total, size = sums[first[1:]] - sums[first[:-1]], size[first[1:]] - size[first[:-1]]
             best = total.argmax(axis=1)
-            yield best, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            each = total[np.arange(len(best)), best] / np.maximum(size, 1)
+            yield best, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1), each / self.typical[best]
+
+
+def _groups(sizes: np.ndarray, languages: int) -> Iterator[np.ndarray]:
+    """Positions of words of similar size, so many that their sums fit into little memory."""
+    for least, most in zip((0, *WORD_SIZES), WORD_SIZES):
+        rows = np.flatnonzero((sizes > least) & (sizes <= most))
+        step = max(1, SUMS_AT_ONCE // (most * languages))
+        yield from (rows[k:k + step] for k in range(0, len(rows), step))
 
 
 def _parts(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,28 +183,33 @@ def id_bucket(doc_id: Column, buckets: int = 5) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % buckets
 
 
+def training_sample(labelled: DataFrame, documents: int) -> DataFrame:
+    """About `documents` texts of each non-null `lang`, or all if there are fewer, chosen by a hash of the id."""
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "doc_id", "text")
+    share = staged(labelled.groupBy("lang").agg((F.lit(documents * 2.0**32) / F.count("*")).alias("below")), "language-shares")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    return labelled.join(share, "lang").where(place < F.col("below")).select("lang", "text")
+
+
 def train(labelled: DataFrame, vocabulary_path: str | None = None, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit a model on up to `documents` texts of each non-null `lang`, chosen by a hash of the id."""
+    """Fit a model on about `documents` texts of each non-null `lang`.
+
+    Of their words, the TRAINING_WORDS most frequent ones come to the driver with their counts.
+    """
     with open(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         pieces = vocabulary_pieces(file.read())
-    labelled = labelled.where("lang is not null and text is not null").withColumn("place", F.xxhash64("doc_id"))
-    order = Window.partitionBy("lang").orderBy("place", "doc_id")
-    chosen = (labelled.select("lang", "doc_id", "place").withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= documents).select("lang", "doc_id").distinct())
-    words = (labelled.join(F.broadcast(chosen), ["lang", "doc_id"])  # bounded by `documents`
-             .select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7b-\x7f]+")).alias("word"))
-             .where("word != ''").groupBy("lang", "word").count().toPandas())
-    languages = sorted(words["lang"].unique())
-    model = LanguageModel(languages, pieces, np.full((len(pieces) + 1, len(languages)), 1 / len(pieces)))
-    model.chances[-1] = 0
-    table = words.pivot_table(index="word", columns="lang", values="count", fill_value=0)[languages] if languages else None
-    if table is not None:
-        encoded = np.array([w.encode()[:WORD_BYTES] for w in table.index], object)
-        sizes, counts = np.array([len(w) for w in encoded]), table.to_numpy(float)
-        groups = [np.flatnonzero(sizes == n) for n in np.unique(sizes)]
-        letters = [np.frombuffer(b"".join(encoded[g]), np.uint8).reshape(len(g), -1).astype(np.uint64) for g in groups]
+    words = (training_sample(labelled, documents)
+             .select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7b-\x7f]+")).alias("word")).where("word != ''")
+             .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(TRAINING_WORDS).toArrow())
+    languages = sorted(set(words.column("lang").to_pylist()))
+    model, table = LanguageModel(languages, pieces), {}
+    for lang, word, count in zip(*(words.column(c).to_pylist() for c in ("lang", "word", "count"))):
+        word = word.encode()
+        for k in range(0, len(word), WORD_BYTES):
+            table.setdefault(word[k:k + WORD_BYTES], np.zeros(len(languages)))[languages.index(lang)] += count
+    if table:
         for _ in range(ROUNDS):
-            model.fit(letters, [counts[g] for g in groups])
+            model.fit([*table], np.array([*table.values()]))
     return model
 
 
@@ -156,12 +217,14 @@ _loaded: dict[int, LanguageModel] = {}
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with two more columns, lang_pred and score (0 to 1).
+    """The documents with three more columns: lang_pred, score (0 to 1) and surprise.
 
-    A null text, one without a letter, or a model without languages gives `und` and score 0.
-    Existing columns of these names are replaced; no other column but the text is looked at.
+    surprise is the text's bits a byte over those of the texts learned from, in its language: about
+    1 for a text in that language, more for others. A null text, one without a letter, or a model
+    without languages gives `und`, score 0 and no surprise. Existing columns of these names are
+    replaced; no other column but the text is looked at.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "surprise")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     number = uuid.uuid4().int
 
@@ -172,16 +235,16 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = _loaded[number]
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            lettered = batch.column("__tmp_lettered").to_numpy(zero_copy_only=False).astype(bool)
-            best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
-            if model.languages:
-                parts = [*model.predict(batch.column("__tmp_lower"))]
-                best = np.where(lettered, np.concatenate([p[0] for p in parts] or [best]), best)
-                score = np.where(lettered, np.concatenate([p[1] for p in parts] or [score]), 0)
+            lettered = batch.column("__tmp_lettered").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
+            best, score, surprise = np.zeros(len(batch), int), np.zeros(len(batch)), np.zeros(len(batch))
+            if model.languages and len(batch):
+                best, score, surprise = map(np.concatenate, zip(*model.predict(batch.column("__tmp_lower"))))
+            found = names[np.where(lettered, best, len(names) - 1)]
             rest = batch.drop_columns(["__tmp_lettered", "__tmp_lower"])
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(names[best], pa.string()), pa.array(score)],
-                                             [*rest.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*rest.columns, pa.array(found, pa.string()), pa.array(np.where(lettered, score, 0.0)), pa.array(surprise, mask=~lettered)],
+                [*rest.schema.names, "lang_pred", "score", "surprise"])
 
-    schema = docs.schema.add("lang_pred", "string").add("score", "double")
+    schema = docs.schema.add("lang_pred", "string").add("score", "double").add("surprise", "double")
     return docs.withColumns({
         "__tmp_lower": F.lower("text"), "__tmp_lettered": F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))}).mapInArrow(predicted, schema)
