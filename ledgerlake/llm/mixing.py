@@ -46,9 +46,10 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = PAS
     `copies` lists the times that the mix takes the document, as (finish, taken): the virtual
     finish time and the words taken, fewer than size only where the source's target ends. Needs
     doc_id, text and source, any of which may be null; a null source is a source. Documents
-    without words are in no copy. Reruns agree, whatever the partitioning.
+    without words are in no copy. Reruns agree, whatever the partitioning. Existing columns named
+    size, source_size, target or copies are replaced.
     """
-    docs = docs.withColumns({"size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+    docs = docs.drop("size", "source_size", "target", "copies").withColumns({"size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
                              "__tmp_text": F.xxhash64("text")})
     spread = 1 << 40
     buckets = 1 + docs.count() // BUCKET_ROWS

@@ -53,7 +53,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document, and whether enough is left without shared lines."""
-    return line_quality(read_table(spark, tables_dir, "documents")).drop("kept_text")
+    judged = line_quality(read_table(spark, tables_dir, "documents")).drop("kept_text")
+    return judged.select(*(c for c in judged.columns if c != "line_words"), "line_words")
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
