@@ -46,6 +46,7 @@ def tokenised_lines(rows: DataFrame, resolved_headers: DataFrame) -> DataFrame:
         field("account_pos").alias("account"),
         field("description_pos").alias("description"),
         field("amount_pos").alias("amount_text"),
+        field("opening_pos").alias("opening_text"),
     )
 
 
