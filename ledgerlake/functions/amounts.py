@@ -31,6 +31,16 @@ def parse_brl_amount(text: Column) -> Column:
     return normalised.try_cast(AMOUNT_TYPE)
 
 
+def has_decimal_point(text: Column, amount: Column) -> Column:
+    """Whether a readable amount was written with ``.`` as its decimal mark, and so reads 10 or 100 times too large."""
+    return amount.isNotNull() & F.trim(text).rlike(r"\A[+-]?[0-9]+\.[0-9]{1,2}\z")
+
+
+def with_point_read(text: Column, amount: Column) -> Column:
+    """The amount, with a decimal point read as one."""
+    return F.when(has_decimal_point(text, amount), F.trim(text).try_cast(TOTAL_TYPE)).otherwise(amount)
+
+
 def zero_if_null(amount: Column) -> Column:
     """Amount with null read as zero, as the name-and-state totals count it."""
     return F.coalesce(amount, F.lit(0).cast(AMOUNT_TYPE))

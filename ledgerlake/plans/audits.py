@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ledgerlake.functions.amounts import TOTAL_TYPE
+from ledgerlake.functions.amounts import TOTAL_TYPE, has_decimal_point, with_point_read
 from ledgerlake.functions.keys import repair_key
 from ledgerlake.functions.periods import period_quarter, period_year
+from ledgerlake.operators.accounts import is_most_detailed
 from ledgerlake.operators.enrich import UNKNOWN_NAME, unique_registry, with_repaired_keys
 from ledgerlake.plans import archives, discovery, inputs
 from ledgerlake.session import dataset_folder
@@ -15,19 +16,13 @@ SKETCH_SIZE = 14  # log2 of a sketch's registers: a standard error of about 0.8%
 
 
 def expense_totals_without_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarterly totals per operator, over all lines and over the most detailed accounts only.
-
-    An account is a summary if the same filing has a longer account of the operator that begins with
-    it. In text order such accounts follow it directly, so each account looks at the next one only.
-    """
+    """Quarterly totals per operator, over all lines and over the most detailed accounts only."""
     lines = with_repaired_keys(inputs.filing_expense_lines(spark, tables_dir))
     account = F.trim("account")
     accounts = lines.withColumn("account", F.when(account != "", account)) \
         .groupBy("source_file", "entity_id", "year", "quarter", "account") \
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total"))
-    following = F.lead("account").over(Window.partitionBy("source_file", "entity_id").orderBy("account"))
-    detail = ~F.coalesce(F.startswith(following, F.col("account")), F.lit(False))
-    return accounts.withColumn("detail", detail).groupBy("entity_id", "year", "quarter").agg(
+    return accounts.withColumn("detail", is_most_detailed("source_file", "entity_id")).groupBy("entity_id", "year", "quarter").agg(
         F.sum("lines").alias("lines"), F.sum("total").cast(TOTAL_TYPE).alias("total"),
         F.sum(F.when(F.col("detail"), F.col("lines")).otherwise(0)).alias("detail_lines"),
         F.sum(F.when(F.col("detail"), F.col("total"))).cast(TOTAL_TYPE).alias("detail_total"))
@@ -36,9 +31,8 @@ def expense_totals_without_rollups(spark: SparkSession, tables_dir: str) -> Data
 def inflated_totals_by_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly totals that contain amounts with a decimal point, which is read as a thousands mark."""
     lines = with_repaired_keys(inputs.filing_expense_lines(spark, tables_dir))
-    text = F.trim("amount_text")
-    suspect = F.col("amount").isNotNull() & text.rlike(r"\A[+-]?[0-9]+\.[0-9]{1,2}\z")
-    corrected = F.when(suspect, text.try_cast(TOTAL_TYPE)).otherwise(F.col("amount"))
+    written = F.col("amount_text"), F.col("amount")
+    suspect, corrected = has_decimal_point(*written), with_point_read(*written)
     return lines.groupBy("entity_id", "year", "quarter").agg(
         F.count_if(suspect).alias("suspect_lines"), F.sum("amount").cast(TOTAL_TYPE).alias("total"),
         F.sum(corrected).cast(TOTAL_TYPE).alias("corrected_total")).filter(F.col("suspect_lines") > 0)

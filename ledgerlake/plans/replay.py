@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerlake.functions.search import page_param_valid, page_param_value
 from ledgerlake.operators.search import clean_ident, lookup_index, term_matches
@@ -13,15 +13,28 @@ from ledgerlake.sources.tables import API_REQUESTS, read_table
 SINGLE_RECORD_ROUTES = ("/api/estatisticas", "/")
 
 
+def valid_list_request(route: Column, args: Column) -> Column:
+    """Whether a request asks for a page of operators that can exist."""
+    valid = (route == LIST_ROUTE) & page_param_valid(args["page"]) & page_param_valid(args["page_limit"])
+    return F.coalesce(valid, F.lit(False))
+
+
+def response_status(route: Column, valid: Column, known: Column) -> Column:
+    """The response code, from whether paging is ``valid`` and the operator asked for is ``known``."""
+    return (F.when(route == LIST_ROUTE, F.when(valid, 200).otherwise(500))
+            .when(route == LOOKUP_ROUTE, F.when(known, 200).otherwise(400))
+            .when((route == HISTORY_ROUTE) | route.isin(*SINGLE_RECORD_ROUTES), 200).otherwise(404))
+
+
 def replay_requests(requests: DataFrame, entities: DataFrame, expenses: DataFrame) -> DataFrame:
     """Response code, number of records and, for operator lists, of matches on all pages.
 
     Terms, identifiers and keys are counted once each; requests then look their numbers up.
     """
     route, args = F.col("route"), F.col("args")
-    valid = (route == LIST_ROUTE) & page_param_valid(args["page"]) & page_param_valid(args["page_limit"])
+    valid = valid_list_request(route, args)
     asked = requests.select(
-        "request_id", "route", F.coalesce(valid, F.lit(False)).alias("valid"),
+        "request_id", "route", valid.alias("valid"),
         F.when(valid, F.coalesce(args["term"], F.lit(""))).alias("term"),
         F.when(valid, page_param_value(args["page"], 1)).cast("decimal(38,0)").alias("page"),
         F.when(valid, page_param_value(args["page_limit"], 10)).cast("decimal(38,0)").alias("limit"),
@@ -36,14 +49,11 @@ def replay_requests(requests: DataFrame, entities: DataFrame, expenses: DataFram
     before = (F.col("page") - 1) * F.col("limit")
     on_page = F.greatest(F.lit(0), F.least(F.col("found") - before, F.col("limit"))).cast("bigint")
     has_record = F.coalesce("known", F.lit(False))
-    single = route.isin(*SINGLE_RECORD_ROUTES)
     return answered.select(
         "request_id", "route",
-        F.when(route == LIST_ROUTE, F.when(F.col("valid"), 200).otherwise(500))
-        .when(route == LOOKUP_ROUTE, F.when(has_record, 200).otherwise(400))
-        .when((route == HISTORY_ROUTE) | single, 200).otherwise(404).alias("status"),
+        response_status(route, F.col("valid"), has_record).alias("status"),
         F.when(F.col("valid"), on_page).when(route == LOOKUP_ROUTE, has_record.cast("bigint"))
-        .when(route == HISTORY_ROUTE, F.coalesce("lines", F.lit(0))).when(single, 1).otherwise(0).cast("bigint").alias("records"),
+        .when(route == HISTORY_ROUTE, F.coalesce("lines", F.lit(0))).when(route.isin(*SINGLE_RECORD_ROUTES), 1).otherwise(0).cast("bigint").alias("records"),
         F.col("found").alias("matches"))
 
 

@@ -151,6 +151,44 @@ def merge_star_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_periods(spark, tables_dir, new_lines, inputs.registry(spark, tables_dir))
 
 
+def merge_preview(expenses: DataFrame, new_enriched: DataFrame) -> DataFrame:
+    """What each operator's figures are and would become if a merge replaced the new lines' quarters.
+
+    Both sides are summed per operator before they meet, and only quarters with new lines are read
+    of ``expenses``.
+    """
+    def per_operator(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("entity_id", "year", "quarter").agg(
+            F.count(F.lit(1)).alias(f"{side}_lines"), F.sum("amount").cast(TOTAL_TYPE).alias(f"{side}_total"))
+
+    new = staged(per_operator(new_enriched, "new"), "refiled-totals")
+    refiled = expenses.join(F.broadcast(new.select("year", "quarter").distinct()), ["year", "quarter"], "left_semi")
+    none = F.lit(0).cast("bigint")
+    return per_operator(refiled, "old").join(new, ["entity_id", "year", "quarter"], "full").select(
+        "entity_id", "year", "quarter", F.coalesce("old_lines", none).alias("old_lines"), F.coalesce("new_lines", none).alias("new_lines"),
+        "old_total", "new_total",
+        (F.coalesce("new_total", none) - F.coalesce("old_total", none)).cast(TOTAL_TYPE).alias("difference"))
+
+
+def landed_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that a merge of the landed archives would load."""
+    new_lines = archive_jobs.consolidated_from_stage(archive_jobs.staged_ledger_archives(spark, tables_dir))
+    return enrich(new_lines, inputs.registry(spark, tables_dir))
+
+
+def preview_on_loaded_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview the merge of the landed archives against the stored expenses, whatever was merged before."""
+    return merge_preview(spark.read.parquet(table_path(spark, tables_dir, EXPENSES)), landed_enriched(spark, tables_dir))
+
+
+def preview_refiled_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview the merge of the landed archives against a star freshly loaded from the filings.
+
+    The star's lines are derived from the filings, so no stored table is read or changed.
+    """
+    return merge_preview(inputs.enriched(spark, tables_dir), landed_enriched(spark, tables_dir))
+
+
 def mark_entity_update(spark: SparkSession, tables_dir: str, unfinished: bool) -> None:
     spark.createDataFrame([(unfinished,)], "unfinished boolean").coalesce(1) \
         .write.mode("overwrite").parquet(table_path(spark, tables_dir, ENTITIES_STATE))

@@ -19,6 +19,7 @@ from ledgerlake.operators.headers import resolve_filing_headers
 from ledgerlake.operators.search import clean_ident, lookup_index
 from ledgerlake.plans import archives as archive_jobs
 from ledgerlake.plans import inputs
+from ledgerlake.plans.replay import response_status, valid_list_request
 from ledgerlake.plans.serving import LOOKUP_ROUTE
 from ledgerlake.plans.warehouse import CONSOLIDATED_SCHEMA
 from ledgerlake.session import dataset_folder
@@ -117,3 +118,31 @@ def stream_answer_lookup_requests(spark: SparkSession, tables_dir: str) -> DataF
         .trigger(availableNow=True).start(f"{base}/table")
     run_to_end(query)
     return spark.read.parquet(f"{base}/table").select(*answers.columns)
+
+
+def stream_failed_requests_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and failures per hour and route, corrected when late requests arrive.
+
+    There is no watermark, so no request is too late to count: the state is one row per hour and
+    route. Each batch replaces the small table of all hours.
+    """
+    base = dataset_folder(spark, tables_dir, "streams", "failed_requests_by_hour")
+    index_path, table = f"{base}/known_idents", f"{base}/table"
+    lookup_index(inputs.dimension(spark, tables_dir)).filter("ident != ''").select("ident", F.lit(True).alias("known")) \
+        .write.mode("overwrite").parquet(index_path)
+    route, args = F.col("route"), F.col("args")
+    requests = stream_of(spark, tables_dir, API_REQUESTS).select(
+        F.concat(F.substring(F.col("received_at").cast("string"), 1, 13), F.lit(":00")).alias("hour"), "route",
+        valid_list_request(route, args).alias("valid"), F.when(route == LOOKUP_ROUTE, clean_ident(args["ident"])).alias("ident"))
+    status = response_status(route, F.col("valid"), F.coalesce("known", F.lit(False)))
+    counts = requests.join(spark.read.parquet(index_path), "ident", "left").groupBy("hour", "route") \
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(status != 200).alias("failed"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    query = counts.writeStream.outputMode("complete").foreachBatch(publish) \
+        .option("checkpointLocation", f"{base}/checkpoint") \
+        .trigger(availableNow=True).start()
+    run_to_end(query)
+    return spark.read.parquet(table)

@@ -39,3 +39,23 @@ def test_a_merge_replaces_its_periods_only(spark, workdir, monkeypatch):
         warehouse.merge_periods(spark, workdir, new, registry)
         assert star(spark, workdir) == (["1001", "1002", "1003"], [(1, "1001", 1, 5), (2, "1001", 1, 6), (3, "1003", 2, 8), (4, "1001", 2, 9)])
     assert before and files_of_first_quarter() == before
+
+
+def test_a_preview_shows_what_a_merge_will_change(spark, workdir):
+    registry = registry_attributes(spark.createDataFrame(
+        [("1001", None, "ALFA", "SP", None)] * 2, "registro_operadora string, cnpj string, razao_social string, uf string, modalidade string"))
+    warehouse.load_star_from(spark, workdir, lines(spark, 1, ("1001", 5)).union(lines(spark, 2, ("1001", 6), ("1002", 7), ("1004", 1))), registry)
+    new = lines(spark, 2, ("1003", 8), ("1001", 9), ("1004", 1)).union(lines(spark, 3, ("1002", 4)))
+    before = star(spark, workdir)
+    expenses = spark.read.parquet(warehouse.table_path(spark, workdir, warehouse.EXPENSES))
+    preview = {tuple(r)[:3]: tuple(r)[3:] for r in warehouse.merge_preview(expenses, warehouse.enrich(new, registry)).collect()}
+    assert preview == {("1001", 2024, 2): (2, 2, 12, 18, 6), ("1002", 2024, 2): (1, 0, 7, None, -7), ("1003", 2024, 2): (0, 1, None, 8, 8),
+                       ("1004", 2024, 2): (1, 1, 1, 1, 0), ("1002", 2024, 3): (0, 1, None, 4, 4)}
+    assert star(spark, workdir) == before
+
+
+def test_a_preview_adds_up_to_the_merge(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    preview = warehouse.preview_refiled_quarters(spark, tables).groupBy("year", "quarter").agg({"new_lines": "sum", "new_total": "sum"}).collect()
+    merged = {(r.year, r.quarter): (r.lines, r.total) for r in warehouse.merge_star_by_period(spark, tables).collect()}
+    assert preview and all(merged[r.year, r.quarter] == (r["sum(new_lines)"], r["sum(new_total)"]) for r in preview)
