@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,75 +27,130 @@ _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LEAK = "item_id long, coverage double, tiles int, item_words int"
 
 
+def _free_runs(free: np.ndarray, length: int) -> np.ndarray:
+    """The starts of all runs of `length` free words."""
+    marked = np.concatenate(([0], np.cumsum(~free)))
+    return np.flatnonzero(marked[length:] == marked[:-length])
+
+
+def tiled(text: np.ndarray, free: np.ndarray, item: np.ndarray, width: int) -> tuple[int, int]:
+    """Words of the item that tiles of `width` or more words cover, and the number of tiles.
+
+    Texts are word hashes; of `text`, only `free` words are matched. Each pass finds the greatest
+    length that any unmarked run shares with the item, by hashing all runs of a length, and marks
+    the runs of that length from left to right. Memory follows the lengths of both texts, not the
+    number of places where they agree.
+    """
+    free, open_places = free.copy(), np.ones(len(item), bool)
+    tiles, longest = 0, min(len(text), len(item))
+
+    def shared(length: int) -> tuple[np.ndarray, ...]:
+        at, places = _free_runs(free, length), _free_runs(open_places, length)
+        runs, spots = window_hashes(text, at, length), window_hashes(item, places, length)
+        in_both, found = np.isin(runs, spots), np.isin(spots, runs)
+        return at[in_both], runs[in_both], places[found], spots[found]
+
+    while longest >= width:
+        low, high, best = width, longest, None
+        probe = high  # often all of the item is there
+        while low <= high:
+            matches = shared(probe)
+            if len(matches[0]):
+                best, longest, low = matches, probe, probe + 1
+            else:
+                high = probe - 1
+            probe = (low + high) // 2
+        if best is None:
+            break
+        at, runs, places, spots = best
+        left = defaultdict(list)
+        for run, place in zip(spots[::-1].tolist(), places[::-1].tolist()):
+            left[run].append(place)
+        end = 0
+        for word, run in zip(at.tolist(), runs.tolist()):
+            if word < end or run not in left:
+                continue
+            while left[run] and not open_places[left[run][-1] : left[run][-1] + longest].all():
+                left[run].pop()
+            if left[run]:
+                place, end = left[run].pop(), word + longest
+                free[word:end] = open_places[place : place + longest] = False
+                tiles += 1
+            else:
+                del left[run]
+                if not left:
+                    break
+        longest -= 1
+    return int(np.count_nonzero(~open_places)), tiles
+
+
+class _Seeds:
+    """Where the runs of `width` words of some items stand, by their hash."""
+
+    def __init__(self, width: int, hashes: np.ndarray, places: np.ndarray):
+        order = np.lexsort((places, hashes))
+        self.width, self.places = width, places[order]
+        self.hashes, first = np.unique(hashes[order], return_index=True)
+        self.first = np.append(first, len(places))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are seeds, and the number of each seed found."""
+        number = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        hit = np.flatnonzero(self.hashes[number] == hashes)
+        return hit, number[hit]
+
+    def places_of(self, numbers: np.ndarray) -> np.ndarray:
+        """All places of these seeds, in order."""
+        numbers = np.unique(numbers)
+        counts = self.first[numbers + 1] - self.first[numbers]
+        skipped = self.first[numbers] - np.cumsum(counts) + counts
+        return np.sort(self.places[np.repeat(skipped, counts) + np.arange(counts.sum())])
+
+
 class Items:
-    """The seeds of some benchmark items, sorted by hash."""
+    """The words and seeds of some benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        self.ids, self.sizes, seeds, items, places = ids, [], [], [], []
-        for block in word_blocks(pa.array(texts, pa.large_string()), _GAPS):
-            words = block.hashes()
-            for k, size in enumerate(block.counts().tolist()):
-                self.sizes.append(size)
-                width = min(SEED, size)  # an item shorter than a seed is one seed
-                at = np.arange(size - width + 1) if size else np.arange(0)
-                hashes = window_hashes(words, at + block.first[k], width) if size else np.zeros(0, np.uint64)
-                seeds.append(hashes)
-                items.append(np.full(len(at), len(self.sizes) - 1))
-                places.append(at)
-        seeds, items, places = map(np.concatenate, (seeds, items, places))
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.items, self.places = seeds[order], items[order], places[order]
-        self.widths = sorted({min(SEED, size) for size in self.sizes if size})
+        blocks = list(word_blocks(pa.array(texts, pa.large_string()), _GAPS))
+        self.ids, self.words = ids, np.concatenate([b.hashes() for b in blocks])
+        self.sizes = np.concatenate([b.counts() for b in blocks])
+        self.first = np.concatenate(([0], np.cumsum(self.sizes)))
+        self.seeds = []
+        for width in range(1, SEED + 1):  # an item shorter than a seed is one seed
+            sized = self.sizes >= SEED if width == SEED else self.sizes == width
+            room = np.repeat(np.where(sized, self.first[1:] - width, -1), self.sizes)
+            places = np.flatnonzero(np.arange(len(self.words)) <= room)
+            if len(places):
+                self.seeds.append(_Seeds(width, window_hashes(self.words, places, width), places))
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """(row, item_id, coverage, tiles, words of the item) of each leak in a text column."""
         for block in word_blocks(texts, _GAPS):
             words, owner = block.hashes(), block.owner()
-            shared: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-            for width in self.widths:
-                at = block.windows(width)
-                hashes = window_hashes(words, at, width)
-                low = np.searchsorted(self.seeds, hashes)
-                hit = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == hashes)
-                high = np.searchsorted(self.seeds, hashes[hit], "right")
-                for word, start, end in zip(at[hit].tolist(), low[hit].tolist(), high.tolist()):
-                    for k in range(start, end):
-                        if min(SEED, self.sizes[self.items[k]]) == width:
-                            shared[int(owner[word]), int(self.items[k])].append((word, int(self.places[k])))
-            for (text, item), seeds in shared.items():
-                size = self.sizes[item]
-                covered, tiles = tiled(seeds, min(SEED, size))
-                if covered >= COVERAGE * size:
-                    yield block.row + text, self.ids[item], covered / size, tiles, size
-
-
-def tiled(seeds: list[tuple[int, int]], width: int) -> tuple[int, int]:
-    """Words of the item that the tiles cover, and the number of tiles."""
-    seeds = sorted(seeds, key=lambda s: (s[1] - s[0], s[0]))
-    matches: list[list[int]] = []  # [-length, place in the text, place in the item]
-    for word, place in seeds:
-        last = matches[-1] if matches else None
-        if last and last[2] - last[1] == place - word and last[1] - last[0] - width + 1 == word:
-            last[0] -= 1
-        else:
-            matches.append([-width, word, place])
-    heapify(matches)
-    text, item, tiles = set(), set(), 0
-    while matches:
-        length, word, place = heappop(matches)
-        free = [k for k in range(-length) if word + k not in text and place + k not in item]
-        if len(free) == -length:
-            text.update(range(word, word - length))
-            item.update(range(place, place - length))
-            tiles += 1
-            continue
-        start = 0
-        for k in range(1, len(free) + 1):  # the unmarked parts are tried again by their length
-            if k == len(free) or free[k] != free[k - 1] + 1:
-                if k - start >= width:
-                    heappush(matches, [start - k, word + free[start], place + free[start]])
-                start = k
-    return len(item), tiles
+            for seeds in self.seeds:
+                at = block.windows(seeds.width)
+                hit, numbers = seeds.find(window_hashes(words, at, seeds.width))
+                at = at[hit]
+                for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(owner[at])) + 1) if len(at) else ():
+                    text = int(owner[at[part[0]]])
+                    for item, covered, tiles in self._leaked(words[block.first[text] : block.first[text + 1]], at[part] - block.first[text], seeds, numbers[part]):
+                        yield block.row + text, self.ids[item], covered / int(self.sizes[item]), tiles, int(self.sizes[item])
+
+    def _leaked(self, words: np.ndarray, at: np.ndarray, seeds: _Seeds, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, words covered, tiles) of the items in one text that has these seeds at these places."""
+        places = seeds.places_of(numbers)
+        items = np.searchsorted(self.first, places, "right") - 1
+        starts = np.flatnonzero(np.diff(items, prepend=-1))
+        reach = np.minimum(np.diff(places, append=places[-1] + seeds.width), seeds.width)
+        possible = items[starts][np.add.reduceat(reach, starts) >= COVERAGE * self.sizes[items[starts]]]
+        if len(possible):  # words outside all seeds match nothing; one of them is left as a gap
+            edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + seeds.width, minlength=len(words) + 1)
+            inside = np.cumsum(edges[:-1]) > 0
+            near = np.flatnonzero(inside | np.concatenate(([False], inside[:-1])))
+            for item in possible.tolist():
+                covered, tiles = tiled(words[near], inside[near], self.words[self.first[item] : self.first[item + 1]], seeds.width)
+                if covered >= COVERAGE * self.sizes[item]:
+                    yield item, covered, tiles
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
