@@ -27,7 +27,7 @@ def test_entities_get_one_surrogate_of_their_format(spark):
             assert shape(first) == shape(entity)
     assert len(set(seen.values())) == len(PRIVATE)
     assert seen["ann.lee@mail.example.com"].endswith(".com") and seen["+1 (202) 555-0143"].startswith("+1 (")
-    assert re.fullmatch(r"Mrs\. (" + "|".join(surrogates.GIVEN_NAMES["female", "latin"]) + r") [A-Z][a-z]+", seen["Mrs. Anna Lindt"])
+    assert re.fullmatch(r"Mrs\. [A-Z][a-z]+(" + "|".join(surrogates.NAME_ENDINGS["female", "latin"]) + r") [A-Z][a-z]+", seen["Mrs. Anna Lindt"])
     assert re.fullmatch(r"г-н [А-Я][а-я]+", seen["г-н Петров"])
     clean = {(r.doc_id, r.text) for r in found if (r.doc_id or 0) < 100}
     assert clean == {(r[0], r[1]) for r in odd_rows()}
@@ -56,10 +56,36 @@ def test_a_person_keeps_one_name(spark):
     given, surname = re.match(r"Mr ([\w-]+) (\w+) ", found[1].text).groups()
     assert {given, surname}.isdisjoint({"John", "Smith"})
     assert found[1].text == (f"Mr {given} {surname} met Mrs. {surname}. {given} {surname} left; {surname}'s hat and {given} stayed. Smithers too.")
-    assert found[1].n_replaced == 5 and found[2].text == f"Mr. {surname} and Herr {surname}" and found[3].text == "John Smith"
+    assert found[1].n_replaced == 5 and found[2].text == f"Mr. {surname} and Herr {surname}" and found[3].text == f"{given} {surname}"
     assert re.fullmatch(r"г-н [А-Я][а-я]+ ([А-Я][а-я]+), \1", found[4].text) and "Петров" not in found[4].text
 
 
+def test_names_ids_accounts_and_addresses_without_a_title(spark):
+    # Made up for the test, as above; the text around each entity stays.
+    private = ["Contact [Jane Porter] today", "My name is [Xanthe Quill].", "Je m'appelle [Hélène].", "mit [Jürgen Vogel] in Berlin", "llame a [Lucía Romero]", "пишет [Ольга Петрова],",
+               "IBAN [DE89 3704 0044 0532 0130 00].", "to [GB82WEST12345698765432]", "CPF [123.456.789-09]", "SSN [123-45-6789]", "DNI [12345678Z]", "n° [1 85 05 78 006 084 91]",
+               "СНИЛС [112-233-445 95]", "at [2001:db8::8a2e:370:7334],", "at [fe80::1]", "[2001:0db8:85a3:0000:0000:8a2e:0370:7334]"]
+    clean = ["New York City in May", "std::vector and a::b at 12:30:45", "Contact Customer Service", "version 1.2.3-4, part AB12 3456", "pages 123-456", "The Green Party"]
+    rows = [(k, t.replace("[", "").replace("]", ""), "en", "a") for k, t in enumerate(private + clean)]
+    found = {r.doc_id: r for r in with_surrogates(table(spark, rows), "key").collect()}
+    for k, text in enumerate(private):
+        before, entity, after = re.fullmatch(r"(.*)\[(.*)\](.*)", text).groups()
+        new = found[k].text
+        assert found[k].n_replaced == 1 and new.startswith(before) and new.endswith(after), (text, new)
+        assert not set(re.findall(r"\w{3,}", entity)) & set(re.findall(r"\w{3,}", new[len(before) : len(new) - len(after)])), (text, new)
+        if "IBAN" in text or text.startswith("to "):
+            account = new[len(before) : len(new) - len(after)].replace(" ", "")
+            assert account[:2] == entity[:2] and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert [found[len(private) + k].text for k in range(len(clean))] == clean
+
+
+def test_many_people_get_single_names(spark):
+    syllables = ["ba", "de", "fi", "go", "ka", "lu", "me", "no"]
+    people = [f"Mr {a.capitalize()}{b}{c} Stone" for a in syllables for b in syllables for c in syllables]  # made up
+    found = [r.text for r in with_surrogates(table(spark, [(k, p, "en", "a") for k, p in enumerate(people)]), "key").collect()]
+    assert len(set(found)) == len(people) and all(re.fullmatch(r"Mr [A-Z][a-z]{4,14} [A-Z][a-z]+", t) for t in found)
+
+
 def test_a_missing_key_is_drawn_anew(spark, workdir):
     table(spark, [(1, f"see {PRIVATE[5]}", "en", "a")]).write.parquet(f"{workdir}/documents.parquet")
     first, second = (documents_with_surrogates(spark, workdir).first().text for _ in range(2))
