@@ -23,5 +23,14 @@ def test_repeated_passages_go_everywhere(spark):
         assert sorted(map(tuple, without_repeats(table(spark, rows)).collect()), key=str) == by_brute_force(rows)
 
 
+def test_a_frequent_phrase_in_different_surroundings(spark):
+    phrase = prose(40, 6)
+    rows = odd_rows() + [(100 + k, f"{prose(100 + k // 2, 50)} {phrase} {prose(200 + k // 3, 50)}", "en", "a") for k in range(60)]
+    rows += [(200 + k, f"{prose(300 + k, 40)} {phrase} {prose(400 + k, 40)}", "en", "a") for k in range(40)]
+    for batch in ("1", "7", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        assert sorted(map(tuple, without_repeats(table(spark, rows), group_rows=1).collect()), key=str) == by_brute_force(rows)
+
+
 def test_empty_table(spark):
     assert without_repeats(table(spark, [])).count() == 0
