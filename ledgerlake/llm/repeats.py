@@ -43,6 +43,19 @@ def _least_gram(words: np.ndarray, width: int) -> np.ndarray:
     return grams
 
 
+def _repeated(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs occur twice or more, and one witness for all equal ones of these."""
+    order = np.argsort(runs)
+    ordered = runs[order]
+    before, after = np.zeros((2, len(runs)), bool)
+    before[1:] = ordered[1:] == ordered[:-1]
+    after[:-1] = before[1:]
+    repeated, witness = np.zeros((2, len(runs)), bool)
+    repeated[order] = before | after
+    witness[order] = after & ~before
+    return repeated, witness
+
+
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = []
@@ -51,15 +64,12 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(at):
                 owner = block.owner()[at]
                 parts.append((window_hashes(words, at, WIDTH), _least_gram(words, WIDTH)[at],
-                              owner + block.row, at - block.first[owner]))
+                              (owner + block.row).astype(np.int32), (at - block.first[owner]).astype(np.int32)))
         if not parts:
             continue
         runs, grams, owner, start = map(np.concatenate, zip(*parts))
         del parts
-        _, sample, inverse, counts = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
-        repeated = counts[inverse] > 1
-        witness = np.zeros(len(runs), bool)
-        witness[sample[counts > 1]] = True
+        repeated, witness = _repeated(runs)
         keys = batch.column("row_key").to_numpy()
         for chosen, settled, known in ((np.flatnonzero(~repeated), False, False), (np.flatnonzero(witness), False, True),
                                        (np.flatnonzero(repeated), True, True)):
@@ -91,10 +101,7 @@ def _judged(table: pa.Table) -> pa.RecordBatch:
     length = table.column("length").to_numpy()
     start = table.column("start").to_numpy()
     witness = np.repeat(start < 0, length)
-    _, inverse, counts = np.unique(runs, return_inverse=True, return_counts=True)
-    seen = np.zeros(len(counts), bool)
-    seen[inverse[witness]] = True
-    hit = np.flatnonzero(((counts > 1) | seen)[inverse] & ~witness)
+    hit = np.flatnonzero(_repeated(runs)[0] & ~witness)
     bundle = np.repeat(np.arange(len(length)), length)[hit]
     first = np.r_[0, np.flatnonzero((np.diff(hit) != 1) | (np.diff(bundle) != 0)) + 1][:len(hit)]
     head = hit[first]
