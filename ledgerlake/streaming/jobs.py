@@ -28,7 +28,12 @@ from ledgerlake.sources.tables import (API_REQUESTS, FILING_HEADERS, FILING_ROWS
                                        read_parquet_or_empty, read_table, table_path)
 
 
-def stream_of(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+# A batch takes the files that have arrived up to this size.  Each batch saves the state of all
+# partitions, however few lines it brings, so many small files must not become many batches.
+BATCH_BYTES = 8 << 30
+
+
+def stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The input table as a file stream with its schema fixed up front.
 
     A table stored as a folder is streamed as that folder; a table stored as a
@@ -36,7 +41,7 @@ def stream_of(spark: SparkSession, tables_dir: str, name: str, files_per_trigger
     """
     path = table_path(tables_dir, name)
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(batch.schema).option("maxBytesPerTrigger", BATCH_BYTES)
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")):
         return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(path.rsplit("/", 1)[0])

@@ -71,3 +71,11 @@ def test_a_restarted_stream_equals_a_batch_run(spark, tables, stream, folder, ba
     for path in glob.glob(f"{commits}/{last}") + glob.glob(f"{commits}/.{last}.crc"):
         os.remove(path)
     assert bag(stream(spark, tables)) == expected
+
+
+@pytest.mark.parametrize("stream, folder", [
+    (jobs.stream_total_by_name_state, "total_by_name_state")])
+def test_files_that_wait_together_make_one_batch(spark, tables, stream, folder):
+    arrive(spark, tables, 1)
+    stream(spark, tables)
+    assert [f for f in os.listdir(dataset_folder(spark, tables, "streams", folder, "checkpoint", "commits")) if f.isdigit()] == ["0"]
