@@ -75,7 +75,8 @@ def test_a_restarted_stream_equals_a_batch_run(spark, tables, stream, folder, ba
 
 @pytest.mark.parametrize("stream, folder", [
     (jobs.stream_total_by_name_state, "total_by_name_state"),
-    (jobs.stream_failed_requests_by_hour, "failed_requests_by_hour")])
+    (jobs.stream_failed_requests_by_hour, "failed_requests_by_hour"),
+    (jobs.stream_consolidate_filings, "consolidate_filings")])
 def test_files_that_wait_together_make_one_batch(spark, tables, stream, folder):
     arrive(spark, tables, 1)
     stream(spark, tables)
