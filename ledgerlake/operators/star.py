@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerlake.operators.enrich import DEFAULTS, unique_registry, with_defaults
+from ledgerlake.operators.enrich import DEFAULTS, unique_registry, with_defaults, with_repaired_keys
 from ledgerlake.sources.staging import staged
 
 DIMENSION_COLUMNS = ("entity_id", "tax_id", "legal_name", "modality", "state")
@@ -78,6 +78,24 @@ def expense_fact(enriched: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES)
     return as_fact(with_sequential_ids(enriched, bucket_lines))
 
 
+def fact_of_lines(lines: DataFrame, attributes: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """The expense fact of consolidated lines, as :func:`expense_fact` of the enriched ones gives it.
+
+    The fact has no registry attributes, so a line only needs to know how many registry rows its
+    key has: it takes that many ids in a row.  Lines are sorted and stored once each, without
+    attributes, and repeated at the end.
+    """
+    copies = attributes.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = with_repaired_keys(lines).join(copies, "entity_id", "left") \
+        .select("source_file", "line_no", "entity_id", "year", "quarter", "amount",
+                F.coalesce("_copies", F.lit(1)).alias("_copies"), _bucket(bucket_lines).alias("_bucket"))
+    so_far = Window.partitionBy("source_file", "_bucket").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = staged(keyed.withColumn("_rn", F.sum("_copies").over(so_far)).drop("line_no"), "numbered-lines")
+    sizes = numbered.groupBy("source_file", "_bucket").agg(F.sum("_copies").alias("_n"))
+    last = _with_ids(numbered, _with_offsets(sizes))
+    return as_fact(last.withColumn("id", F.explode(F.sequence(F.col("id") - F.col("_copies") + 1, F.col("id")))))
+
+
 OVERALL, LATEST_QUARTER, EACH_QUARTER = "overall", "latest quarter", "each quarter"
 
 

@@ -83,3 +83,15 @@ def test_a_history_reads_few_files_and_is_written_once(spark, data_root, workdir
     assert history.operator_expense_history(spark, tables, key).count() > 0
     ranges = fact.groupBy(F.input_file_name().alias("file")).agg(F.min("entity_id").alias("low"), F.max("entity_id").alias("high"))
     assert ranges.count() > 2 and ranges.where(F.lit(key).between(F.col("low"), F.col("high"))).count() <= 2
+
+
+def test_numbering_moves_each_line_once_without_its_registry_rows(spark):
+    lines = spark.createDataFrame([("f", n, str(n % 4), 2024, 1, None) for n in range(1, 41)] + [("g", 1, "x", 2024, 2, None)],
+                                  "source_file string, line_no long, entity_id string, year int, quarter int, amount decimal(15,2)")
+    registry = spark.createDataFrame([("1", "A"), ("1", "B"), ("1", "B"), ("2", "C")], "entity_id string, legal_name string")
+    fact = star.fact_of_lines(lines, registry, bucket_lines=7)
+    assert [r.entity_id for r in fact.orderBy("id").collect()] == [str(n % 4) for n in range(1, 41) for _ in range(3 if n % 4 == 1 else 1)]
+    assert sorted(r.id for r in fact.collect()) == list(range(1, 61))
+    stored = next(path for path in fact.inputFiles() if "numbered-lines" in path).rsplit("/", 1)[0]
+    numbered = spark.read.parquet(stored)
+    assert numbered.count() == 40 and "legal_name" not in numbered.columns
