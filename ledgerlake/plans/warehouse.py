@@ -22,7 +22,7 @@ from ledgerlake.operators import reports
 from ledgerlake.operators.consolidate import CONSOLIDATED_COLUMNS
 from ledgerlake.operators.enrich import enrich, unique_registry, with_defaults, with_repaired_keys
 from ledgerlake.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, entity_dimension,
-                                       expense_fact, with_sequential_ids)
+                                       fact_of_lines)
 from ledgerlake.plans import archives as archive_jobs
 from ledgerlake.plans import inputs
 from ledgerlake.plans.enrichment import ENRICHED_EXPORT_COLUMNS
@@ -76,9 +76,9 @@ def star_counts(entities: DataFrame, expenses: DataFrame) -> DataFrame:
 def load_star_from(spark: SparkSession, tables_dir: str, consolidated: DataFrame,
                    registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace both star tables with the star of ``consolidated`` lines."""
-    fact = expense_fact(enrich(consolidated, registry))
-    dimension = entity_dimension(with_repaired_keys(consolidated), registry)
-    write_expenses(fact, table_path(spark, tables_dir, EXPENSES))
+    expenses_path = table_path(spark, tables_dir, EXPENSES)
+    write_expenses(fact_of_lines(consolidated, registry), expenses_path)
+    dimension = entity_dimension(spark.read.parquet(expenses_path), registry)  # its keys are those of the lines
     mark_entity_update(spark, tables_dir, unfinished=False)  # an update of the old table is void
     write_entities(dimension, table_path(spark, tables_dir, ENTITIES))
     return register_star(spark, tables_dir)
@@ -126,13 +126,12 @@ def merge_periods(spark: SparkSession, tables_dir: str, new_lines: DataFrame,
     finish_entity_update(spark, tables_dir)
     expenses_path = table_path(spark, tables_dir, EXPENSES)
     entities_path = table_path(spark, tables_dir, ENTITIES)
-    new_enriched = enrich(new_lines, registry)
-    periods = new_enriched.select("year", "quarter").distinct()
+    new_lines = staged(new_lines, "new-lines")
+    periods = with_repaired_keys(new_lines).select("year", "quarter").distinct()
     current = spark.read.parquet(expenses_path)
     untouched = current.join(periods, ["year", "quarter"], "left_anti")
     base = untouched.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    new_fact = with_sequential_ids(new_enriched).withColumn("id", F.col("id") + F.lit(base)) \
-        .withColumn("description", F.lit(None).cast("string"))
+    new_fact = fact_of_lines(new_lines, registry).withColumn("id", F.col("id") + F.lit(base))
     write_expenses(new_fact, expenses_path, dynamic=True)
     known = spark.read.parquet(entities_path).select("entity_id")
     unseen = entity_dimension(with_repaired_keys(new_lines), registry) \

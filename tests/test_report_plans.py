@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import star
 from ledgerlake.operators.reports import dashboard_summary, expense_changes, top_lines, top_lines_each_quarter
-from ledgerlake.plans import history
+from ledgerlake.plans import history, warehouse
 
 ENRICHED = ("source_file string, line_no bigint, entity_id string, year int, quarter int, amount decimal(15,2), "
             "tax_id string, legal_name string, modality string, state string, tax_id_valid boolean")
@@ -95,3 +95,17 @@ def test_numbering_moves_each_line_once_without_its_registry_rows(spark):
     stored = next(path for path in fact.inputFiles() if "numbered-lines" in path).rsplit("/", 1)[0]
     numbered = spark.read.parquet(stored)
     assert numbered.count() == 40 and "legal_name" not in numbered.columns
+
+
+def test_a_star_load_reads_its_lines_once(spark, workdir):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+    schema = "source_file string, line_no long, entity_id string, year int, quarter int, amount decimal(15,2)"
+    lines = spark.createDataFrame([("f", n, str(n % 3), 2024, 1, None) for n in range(30)], schema).mapInArrow(count, schema)
+    registry = spark.createDataFrame([("1", "A", None, None, None, True)], "entity_id string, legal_name string, tax_id string, modality string, state string, tax_id_valid boolean")
+    entities, expenses = warehouse.load_star_from(spark, workdir, lines, registry)
+    assert (entities.count(), expenses.count(), passed.value) == (3, 30, 30)
