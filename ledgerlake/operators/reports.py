@@ -186,10 +186,11 @@ def operator_history(fact: DataFrame, entity_id: str) -> DataFrame:
         .select("id", "year", "quarter", "amount").orderBy(*_newest_first())
 
 
-def _displayed(lines: DataFrame) -> DataFrame:
-    """Lines with ``quarter_label`` and ``amount_brl``, as the detail view shows them."""
-    return lines.withColumns({"quarter_label": F.concat(F.col("quarter").cast("string"), F.lit("º")),
-                              "amount_brl": brl_money(F.col("amount"))})
+def _displayed(line) -> "F.Column":
+    """A line with ``quarter_label`` and ``amount_brl``, as the detail view shows it."""
+    copied = [line[c].alias(c) for c in HISTORY_COLUMNS[:5]]
+    return F.struct(*copied, F.concat(line["quarter"].cast("string"), F.lit("º")).alias("quarter_label"),
+                    brl_money(line["amount"]).alias("amount_brl"))
 
 
 def history_page(fact: DataFrame, entity_id: str, page: int, limit: int) -> DataFrame:
@@ -197,7 +198,8 @@ def history_page(fact: DataFrame, entity_id: str, page: int, limit: int) -> Data
     first = (page - 1) * limit
     lines = operator_history(fact, entity_id).offset(first).limit(limit)
     place = F.row_number().over(Window.orderBy(*_newest_first()))
-    return _displayed(lines.withColumn("position", (place + F.lit(first)).cast("bigint"))).select(*HISTORY_COLUMNS)
+    placed = lines.withColumn("position", (place + F.lit(first)).cast("bigint"))
+    return placed.select(_displayed(F.struct(*HISTORY_COLUMNS[:5])).alias("line")).select("line.*")
 
 
 def history_pages(fact: DataFrame, asked: DataFrame, limit: int = 10) -> DataFrame:
@@ -213,10 +215,11 @@ def history_pages(fact: DataFrame, asked: DataFrame, limit: int = 10) -> DataFra
     groups = lines.groupBy(*group).agg(F.count(F.lit(1)).alias("here")).withColumns({
         "before": F.sum("here").over(newest) - F.col("here"), "all_lines": F.sum("here").over(Window.partitionBy("ident"))})
     inside = lines.withColumn("inside", F.row_number().over(Window.partitionBy(*group).orderBy("id")))
-    placed = _displayed(inside.join(groups, group).withColumn("position", (F.col("before") + F.col("inside")).cast("bigint")))
+    placed = inside.join(groups, group).withColumn("position", (F.col("before") + F.col("inside")).cast("bigint"))
     pages = placed.groupBy("ident", F.floor((F.col("position") - 1) / limit + 1).alias("page")).agg(
-        F.first("all_lines").alias("all_lines"), F.array_sort(F.collect_list(F.struct(*HISTORY_COLUMNS))).alias("lines"))
-    return pages.join(asked, "ident").select("ident", "page", F.ceil(F.col("all_lines") / limit).alias("total_pages"), "requests", "lines")
+        F.first("all_lines").alias("all_lines"), F.array_sort(F.collect_list(F.struct(*HISTORY_COLUMNS[:5]))).alias("lines"))
+    return pages.join(asked, "ident").select("ident", "page", F.ceil(F.col("all_lines") / limit).alias("total_pages"), "requests",
+                                           F.transform("lines", _displayed).alias("lines"))
 
 
 def expense_changes(totals: DataFrame) -> DataFrame:

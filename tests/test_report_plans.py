@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import star
-from ledgerlake.operators.reports import dashboard_summary, expense_changes, top_lines, top_lines_each_quarter
+from ledgerlake.operators.reports import dashboard_summary, expense_changes, history_pages, top_lines, top_lines_each_quarter
 from ledgerlake.plans import history, warehouse
 
 ENRICHED = ("source_file string, line_no bigint, entity_id string, year int, quarter int, amount decimal(15,2), "
@@ -97,6 +97,14 @@ def test_numbering_moves_each_line_once_without_its_registry_rows(spark):
     assert numbered.count() == 40 and "legal_name" not in numbered.columns
 
 
+def test_pages_are_collected_before_their_texts_are_made(spark):
+    fact = spark.createDataFrame([(1, "1", 2024, 1, None)], "id long, entity_id string, year int, quarter int, amount decimal(15,2)")
+    pages = history_pages(fact, spark.createDataFrame([("1", 2)], "ident string, requests long"))
+    above, below = pages._jdf.queryExecution().optimizedPlan().toString().split("collect_list", 1)
+    assert "format_number" in above and "format_number" not in below
+    assert pages.first().lines[0].amount_brl == "R$ 0,00"
+
+
 def test_a_star_load_reads_its_lines_once(spark, workdir):
     passed = spark.sparkContext.accumulator(0)
 
