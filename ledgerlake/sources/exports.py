@@ -22,14 +22,17 @@ ENRICHED_EXPORT_SCHEMA = StructType([
     StructField("Modalidade", StringType()), StructField("UF", StringType()),
     StructField("CNPJ_Valido", BooleanType())])
 
+# Quoted text may hold line breaks, so a reader takes each file in one piece.
+LINES_PER_FILE = 500_000
+
 
 def write_csv(df: DataFrame, path: str, header: Sequence[str]) -> None:
     """Replace ``path`` with a folder of UTF-8 ``;`` CSV parts under ``header``.
 
     Empty strings are written quoted and nulls as nothing, so a read with the
-    same options gives nulls back as nulls.
+    same options gives nulls back as nulls.  No part has more than ``LINES_PER_FILE`` lines.
     """
-    df.toDF(*header).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.toDF(*header).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=LINES_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerlake.plans import consolidation, enrichment, history, serving
+from ledgerlake.sources import exports
 
 
 @pytest.fixture
@@ -53,3 +54,10 @@ def test_history_pages_hold_every_line_once(spark, tables):
     assert [(r.position, r.quarter_label, r.amount_brl) for r in pages[0]] == [(1, "1º", "R$ 5,00")] and pages[1] == []
     with pytest.raises(ValueError):
         history.operator_history_page(spark, tables, page=0)
+
+
+def test_large_exports_are_cut_into_files_of_bounded_length(spark, workdir, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_PER_FILE", 10)
+    exports.write_csv(spark.range(25).coalesce(1), f"{workdir}/export", ["Ano"])
+    sizes = spark.read.option("header", "true").csv(f"{workdir}/export").groupBy("_metadata.file_name").count()
+    assert sorted(r["count"] for r in sizes.collect()) == [5, 10, 10]
