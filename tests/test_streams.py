@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import archives, consolidation, enrichment, replay, serving
+from ledgerlake.plans import archives, consolidation, enrichment, inputs, replay, serving
 from ledgerlake.session import dataset_folder
 from ledgerlake.streaming import jobs
 from test_archives import LANDING, LEDGER_1T2025, LEDGER_4T2024, landing_table, zipped
@@ -81,3 +81,13 @@ def test_files_that_wait_together_make_one_batch(spark, tables, stream, folder):
     arrive(spark, tables, 1)
     stream(spark, tables)
     assert [f for f in os.listdir(dataset_folder(spark, tables, "streams", folder, "checkpoint", "commits")) if f.isdigit()] == ["0"]
+
+
+def steps(df, *words):
+    """The steps of a query's plan that mention all the words."""
+    return [step for step in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if all(word in step for word in words)]
+
+
+def test_file_names_are_not_read_again_for_every_line(spark, tables):
+    on_lines = steps(inputs.consolidated(spark, tables), "Filter", "size(fields")
+    assert on_lines and not [step for step in on_lines if "split(" in step]
