@@ -104,12 +104,11 @@ def lookup_index(dimension: DataFrame) -> DataFrame:
     """``ident`` → the dimension row with the smallest ``entity_id`` matching it.
 
     An operator matches an identifier by its key or by its tax id's digits;
-    both are unpivoted into one key column so the lookup is an equi-join.
+    both are unpivoted into one key column so the lookup is an equi-join, and
+    the dimension is worked out once.
     """
-    by_key = dimension.withColumn("ident", F.col("entity_id"))
-    by_tax = dimension.withColumn("ident", tax_id_digits(F.col("tax_id"))) \
-        .filter(F.col("ident") != "")
-    both = by_key.unionByName(by_tax)
+    key, digits = F.col("entity_id"), tax_id_digits(F.col("tax_id"))
+    both = dimension.withColumn("ident", F.explode(F.when(digits != "", F.array(key, digits)).otherwise(F.array(key))))
     best = F.min(F.struct(*[F.col(c) for c in dimension.columns])).alias("best")
     return both.groupBy("ident").agg(best) \
         .select("ident", *[F.col(f"best.{c}").alias(c) for c in dimension.columns])

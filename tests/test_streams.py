@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.search import lookup_index
 from ledgerlake.plans import archives, consolidation, enrichment, inputs, replay, serving
 from ledgerlake.session import dataset_folder
 from ledgerlake.streaming import jobs
@@ -91,3 +92,7 @@ def steps(df, *words):
 def test_file_names_are_not_read_again_for_every_line(spark, tables):
     on_lines = steps(inputs.consolidated(spark, tables), "Filter", "size(fields")
     assert on_lines and not [step for step in on_lines if "split(" in step]
+
+
+def test_known_operators_take_one_pass_over_the_ledger(spark, tables):
+    assert len(steps(lookup_index(inputs.dimension(spark, tables)), "Relation", "fields#")) == 1
